@@ -75,3 +75,27 @@ def split_by_count(positioned: DataFrame, n_train: int, position: str = "positio
     """Tag the first ``n_train`` positions ``'train'``, the rest ``'validation'``."""
     return positioned.withColumn(
         "split", F.when(F.col(position) < F.lit(n_train), F.lit("train")).otherwise(F.lit("validation")))
+
+
+def global_prefix(df: DataFrame, order, weight: str, name: str = "start",
+                  num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with ``name``: the sum of ``weight`` over all rows before it in ``order``, and
+    the grand total.
+
+    Rows are range-partitioned by the order, running sums are taken inside each range, and
+    per-range totals (one row per partition) supply the offsets."""
+    order = [order] if isinstance(order, str) else list(order)
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), *order).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast("bigint")).checkpoint(eager=True)
+    totals = ranged.groupBy("_part").agg(F.sum(weight).cast("bigint").alias("_n")).collect()
+    totals = sorted((r["_part"], r["_n"]) for r in totals)
+    offsets, acc = [], 0
+    for part, n in totals:
+        offsets.append((part, acc))
+        acc += n
+    offset_df = df.sparkSession.createDataFrame(offsets, "_part int, _offset bigint")
+    out = (ranged.join(F.broadcast(offset_df), "_part")
+           .withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset"))
+    return out, int(acc)
