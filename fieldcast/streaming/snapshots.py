@@ -1,0 +1,51 @@
+"""Current tables kept as numbered snapshots, one per micro-batch.
+
+Batch ``n`` reads the newest complete snapshot older than ``n``, merges its changes and
+writes snapshot ``n`` to a fresh attempt folder. A batch replayed after a restart finds its
+snapshot already complete and skips it; an attempt cut short is never complete and is
+ignored, so nothing is overwritten or deleted."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def complete_versions(self) -> dict[int, str]:
+        """Complete snapshot folders by version."""
+        jvm, path, fs = self._fs()
+        if not fs.exists(path):
+            return {}
+        found = {}
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            m = _VERSION.match(name)
+            if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.setdefault(int(m.group(1)), status.getPath().toString())
+        return found
+
+    def has(self, version: int) -> bool:
+        return version in self.complete_versions()
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete snapshot, or the newest older than ``before``."""
+        versions = {v: p for v, p in self.complete_versions().items() if before is None or v < before}
+        if not versions:
+            return None
+        return self.spark.read.parquet(versions[max(versions)])
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}")
