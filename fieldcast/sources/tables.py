@@ -29,17 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def latest_rows(df: DataFrame, keys=("record_id",), order: str = "loaded_at") -> DataFrame:
     """Each key's current row: the one with the greatest ``order`` value.
 
-    Rows equal in key and ``order`` are exact copies, so any of them serves. ``max_by`` is
-    aggregated partially on the map side, so a key or a group of copies that holds a large
-    share of the rows is reduced inside each task before the shuffle. Rows with a null
-    ``order`` never win over a dated row."""
+    Rows equal in key and ``order`` are exact copies, so any of them serves, and each column
+    is taken by its own ``max_by``: columns a query never reads are pruned from the scan.
+    ``max_by`` is aggregated partially on the map side, so a key or a group of copies that
+    holds a large share of the rows is reduced inside each task before the shuffle. Rows with a null
+    ``order`` never win over a dated row, and are current only when no row is dated."""
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_current"))
-        .select(*keys, *[F.col("_current")[c].alias(c) for c in rest])
-    )
+    rank = F.struct(F.col(order).isNotNull(), F.col(order))
+    picks = [F.max(F.col(order)).alias(c) if c == order else F.max_by(F.col(c), rank).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(*picks)
 
 
 def with_dataset(df: DataFrame, dataset: str) -> DataFrame:

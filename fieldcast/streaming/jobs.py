@@ -74,6 +74,24 @@ def run_merge_stream(stream: DataFrame, merge, tables: dict[str, SnapshotTable],
     query.awaitTermination()
 
 
+WEATHER_STATE_DDL = ("dataset string, record_id bigint, series array<array<double>>, n_days int, reason string, "
+                     "loaded_at timestamp_ntz")
+TRAITS_STATE_DDL = ("dataset string, record_id bigint, maturity_group int, genotype_id int, state string, year int, "
+                    "location string, loaded_at timestamp_ntz")
+YIELD_STATE_DDL = "record_id bigint, yield_value double, loaded_at timestamp_ntz"
+SEASON_STATE_DDL = ("record_id bigint, reason string, loaded_at timestamp_ntz, n_days int, "
+                    + ", ".join(f"{c} double" for c in W))
+DAILY_DDL = ("record_id bigint, day int, " + ", ".join(f"{c} double" for c in W)
+             + ", month_day string, maturity_group int, state string, year int, cluster int, yield_value double")
+
+
+def _current_or_empty(spark: SparkSession, table: SnapshotTable, ddl: str) -> DataFrame:
+    """The newest snapshot in the stated column order, or an empty table before any batch."""
+    current = table.read()
+    empty = spark.createDataFrame([], ddl)
+    return empty if current is None else current.select(*empty.columns)
+
+
 def _keep_latest(previous: DataFrame | None, changes: DataFrame, keys) -> DataFrame:
     batch = latest_rows(changes, keys)
     if previous is None:
@@ -126,7 +144,7 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str, root: str | None =
 
     run_merge_stream(_tagged_streams(spark, data_dir, "weather", max_files_per_trigger, paths), merge, tables,
                      loc.checkpoint)
-    return streamed_landed_weather(tables["current"].read())
+    return streamed_landed_weather(_current_or_empty(spark, tables["current"], WEATHER_STATE_DDL))
 
 
 def streamed_landed_weather(current: DataFrame) -> DataFrame:
@@ -151,8 +169,7 @@ def stream_trait_upsert(spark: SparkSession, data_dir: str, root: str | None = N
 
     run_merge_stream(_tagged_streams(spark, data_dir, "traits", max_files_per_trigger, paths), merge, tables,
                      loc.checkpoint)
-    return tables["current"].read().select(*keys, "maturity_group", "genotype_id", "state", "year", "location",
-                                           "loaded_at")
+    return _current_or_empty(spark, tables["current"], TRAITS_STATE_DDL)
 
 
 def _yield_state(changes: DataFrame) -> DataFrame:
@@ -172,7 +189,7 @@ def stream_yield_upsert(spark: SparkSession, data_dir: str, root: str | None = N
         return {"current": _keep_latest(prev["current"], _yield_state(batch), ["record_id"])}
 
     run_merge_stream(stream, merge, tables, loc.checkpoint)
-    return tables["current"].read().select("record_id", "yield_value", "loaded_at")
+    return _current_or_empty(spark, tables["current"], YIELD_STATE_DDL)
 
 
 # ---------------------------------------------------------------- season means
@@ -196,7 +213,8 @@ def stream_season_means(spark: SparkSession, data_dir: str, root: str | None = N
         return {"current": _keep_latest(prev["current"], means, ["record_id"])}
 
     run_merge_stream(stream, merge, tables, loc.checkpoint)
-    return tables["current"].read().where(F.col("reason").isNull()).select("record_id", "n_days", *W)
+    current = _current_or_empty(spark, tables["current"], SEASON_STATE_DDL)
+    return current.where(F.col("reason").isNull()).select("record_id", "n_days", *W)
 
 
 # ---------------------------------------------------------------- labelled daily table
@@ -248,4 +266,4 @@ def stream_daily_table(spark: SparkSession, data_dir: str, root: str | None = No
         return {"weather": weather, "traits": traits, "yield": yields, "daily": daily}
 
     run_merge_stream(stream, merge, tables, loc.checkpoint)
-    return tables["daily"].read()
+    return _current_or_empty(spark, tables["daily"], DAILY_DDL)
