@@ -12,22 +12,22 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per ordered pair ``(col_a, col_b)``: ``n_pairs`` (rows with both non-null) and
     ``r``, null when fewer than two pairs or a constant side.
 
-    All unordered pairs are computed in a single aggregation pass; the matrix is mirrored, so
+    Each input row is unfolded into one row per unordered pair and the pairs are reduced by
+    one grouped aggregation, which stays within whole-stage code generation and is combined
+    map-side, so the shuffle carries one row per pair and task. The matrix is mirrored, so
     ``(a, b)`` and ``(b, a)`` carry the same value."""
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs += [pair_count(a, b).alias(f"n__{i}__{cols.index(b)}"),
-                     guarded_corr(a, b).alias(f"r__{i}__{cols.index(b)}")]
-    wide = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  F.col(f"n__{lo}__{hi}").cast("bigint").alias("n_pairs"),
-                                  F.col(f"r__{lo}__{hi}").alias("r")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    unfold = F.array(*[F.struct(F.lit(i * len(cols) + j).alias("_k"), F.col(cols[i]).cast("double").alias("_a"),
+                                F.col(cols[j]).cast("double").alias("_b")) for i, j in pairs])
+    stats = (df.select(F.inline(unfold)).groupBy("_k")
+             .agg(pair_count("_a", "_b").cast("bigint").alias("n_pairs"), guarded_corr("_a", "_b").alias("r")))
+    names = [F.struct(F.lit(i * len(cols) + j).alias("_k"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
+             for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]
+    mirror = [F.struct(F.lit(j * len(cols) + i).alias("_k"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
+              for i, a in enumerate(cols) for j, b in enumerate(cols) if i > j]
+    cells = df.sparkSession.range(1).select(F.inline(F.array(*names, *mirror)))
+    return cells.join(stats, "_k", "left").select(
+        "col_a", "col_b", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "r")
 
 
 def grouped_correlations(df: DataFrame, by, pairs: list[tuple[str, str, str]]) -> DataFrame:
