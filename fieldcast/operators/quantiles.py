@@ -3,13 +3,16 @@
 Exact quantiles use linear interpolation between the values at 0-based ascending ranks
 ``floor(p (n - 1))`` and ``ceil(p (n - 1))``. The ranks come from global positions over
 ``(group, value)``, so a group is never gathered into one task or one buffer, however large
-it is; only the few rows at the wanted ranks are aggregated."""
+it is; only the few rows at the wanted ranks are aggregated. Per-group statistics, one row
+per group, join back by broadcast when their size allows, so a hot group is never hashed
+into a single task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.operators.panel import broadcast_if_small
 from fieldcast.operators.positions import global_positions
 
 BOX_PROBS = (0.25, 0.5, 0.75)
@@ -23,7 +26,7 @@ def exact_quantiles(df: DataFrame, by, value: str, probs=BOX_PROBS, names=BOX_NA
     vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     ranked, _ = global_positions(vals, [*by, "_v"], "_pos", num_partitions)
     stats = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_start"))
-    with_rank = ranked.join(stats, by).withColumn("_r", F.col("_pos") - F.col("_start"))
+    with_rank = ranked.join(broadcast_if_small(stats), by).withColumn("_r", F.col("_pos") - F.col("_start"))
     wanted = F.lit(False)
     picks = []
     for i, p in enumerate(probs):
@@ -71,7 +74,7 @@ def whiskers(df: DataFrame, by, value: str, quartiles: DataFrame, whis: float =
     by = [by] if isinstance(by, str) else list(by)
     f = fences(quartiles, whis)
     v = F.col(value)
-    joined = df.where(v.isNotNull()).select(*by, v.alias("_v")).join(f, by)
+    joined = df.where(v.isNotNull()).select(*by, v.alias("_v")).join(broadcast_if_small(f), by)
     inside_low = F.min(F.when(F.col("_v") >= F.col("low_fence"), F.col("_v")))
     inside_high = F.max(F.when(F.col("_v") <= F.col("high_fence"), F.col("_v")))
     beyond = F.count(F.when((F.col("_v") < F.col("low_fence")) | (F.col("_v") > F.col("high_fence")), 1))
@@ -96,6 +99,6 @@ def box_outliers(df: DataFrame, by, value: str, keep, whis: float = 1.5) -> Data
     f = fences(exact_quantiles(df, by, value), whis).select(*by, "low_fence", "high_fence")
     v = F.col(value)
     side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
-    return (df.where(v.isNotNull()).join(f, by)
+    return (df.where(v.isNotNull()).join(broadcast_if_small(f), by)
             .select(*by, *keep, value, side.alias("side"))
             .where(F.col("side").isNotNull()))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fieldcast.functions.series import WEATHER_VARIABLES
 from fieldcast.operators import frames as FR
 from fieldcast.operators.metrics import regression_metrics
+from fieldcast.operators.panel import broadcast_if_small
 from fieldcast.operators.positions import global_positions, shuffled_positions, split_by_count
 from fieldcast.operators.scaling import apply_label_codes, fit_label_codes, fit_ranges, ranges_dict, scale, unscale
 from fieldcast.plans import sql_parts as P
@@ -201,7 +202,7 @@ def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     train = recs.where(F.col("split") == "train")
     state_means = train.where(F.col("state").isNotNull()).groupBy("state").agg(F.avg(LABEL).alias("_state_mean"))
     overall = train.agg(F.avg(LABEL).alias("_all_mean")).first()["_all_mean"]
-    valid = recs.where(F.col("split") == "validation").join(state_means, "state", "left")
+    valid = recs.where(F.col("split") == "validation").join(broadcast_if_small(state_means), "state", "left")
     pred = F.coalesce(F.col("_state_mean"), F.lit(overall).cast("double"))
     return regression_metrics(valid.withColumn("prediction", pred), LABEL, "prediction")
 
