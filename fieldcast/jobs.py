@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldcast.plans import explore, features, ingest, models, quality, tables
+from fieldcast.plans import explore, features, ingest, models, quality, tables, trials
 from fieldcast.streaming import jobs as streams
 
 JOBS = {
@@ -32,6 +32,7 @@ JOBS = {
         models.daily_yield_model, models.training_loss_history, models.record_yield_prediction,
         models.train_sequence_regressor, models.predict_with_fixed_weights, models.windowed_sequence_model,
         models.train_and_score, models.all_feature_model, models.trait_yield_model, models.season_weather_model,
+        models.scoring_record_yield_prediction, trials.check_relative_yield, trials.genotype_stability,
         streams.stream_weather_ingest, streams.stream_trait_upsert, streams.stream_yield_upsert,
         streams.stream_season_means, streams.stream_daily_table,
     ]

@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from fieldcast.plans import explore, features, ingest, quality, tables
+from fieldcast.plans import explore, features, ingest, quality, tables, trials
 from fieldcast.streaming import jobs as streams
 from tests.oracle import compare, duck_connection
 
-MODULES = [explore, ingest, quality, tables, features, streams]
+MODULES = [explore, ingest, quality, tables, features, trials, streams]
 
 
 def _pairs():
