@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from fieldcast.session import work_dir
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: list, num_partitions: int | None) -> DataFrame:
+    """Range partitioning by ``order``. Without a partition count the session's shuffle
+    partitions apply and adaptive execution may merge adjacent ranges; merged ranges stay
+    contiguous and in order, and the partition index is fixed by the checkpoint that follows."""
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def global_positions(df: DataFrame, order, name: str = "position",
@@ -29,7 +32,7 @@ def global_positions(df: DataFrame, order, name: str = "position",
     order = [order] if isinstance(order, str) else list(order)
     work_dir(df.sparkSession)
     ranged = (
-        df.repartitionByRange(_partitions(df, num_partitions), *order)
+        _range_partitioned(df, order, num_partitions)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id()
@@ -86,7 +89,7 @@ def global_prefix(df: DataFrame, order, weight: str, name: str = "start",
     per-range totals (one row per partition) supply the offsets."""
     order = [order] if isinstance(order, str) else list(order)
     work_dir(df.sparkSession)
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *order).withColumn("_part", F.spark_partition_id())
+    ranged = _range_partitioned(df, order, num_partitions).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast("bigint")).checkpoint(eager=True)
     totals = ranged.groupBy("_part").agg(F.sum(weight).cast("bigint").alias("_n")).collect()
