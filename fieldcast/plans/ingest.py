@@ -12,7 +12,7 @@ from fieldcast.session import fresh_path, write_table
 from fieldcast.sources.tables import DATASET_TABLES, latest_rows, read_table
 from fieldcast.sources.traits import trait_rejects as _trait_rejects
 from fieldcast.sources.traits import typed_traits
-from fieldcast.sources.weather import landed_weather, weather_rejects as _weather_rejects
+from fieldcast.sources.weather import weather_rejects as _weather_rejects
 
 LANDED_WEATHER_COLUMNS = ["dataset", "record_id", "n_days", "series", "loaded_at"]
 WEATHER_REJECT_COLUMNS = ["dataset", "record_id", "reason", "n_days", "loaded_at"]

@@ -44,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="fieldcast-")
         sc.setCheckpointDir(root)
     spark.conf.set(WORK_DIR_KEY, root)
