@@ -59,15 +59,23 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
 
 
 def run_merge_stream(stream: DataFrame, merge, tables: dict[str, SnapshotTable], checkpoint: str) -> None:
-    """Run ``stream`` until all available input is consumed; each micro-batch calls
-    ``merge(previous_snapshots, batch) -> new_snapshots`` over the named tables."""
+    """Run ``stream`` until all available input is consumed.
+
+    Each micro-batch finds the buckets its records fall in, reads only those buckets of the
+    named tables and calls ``merge(previous, batch) -> new rows of those buckets``. All tables
+    of one job share the record key, so they share the buckets."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if all(t.has(batch_id) for t in tables.values()):
             return
-        previous = {name: t.read(before=batch_id) for name, t in tables.items()}
+        batch = batch.persist()
+        first = next(iter(tables.values()))
+        touched = sorted(r[0] for r in batch.select(first.bucket().alias("b")).distinct().collect())
+        bases = {name: t.manifest(before=batch_id) for name, t in tables.items()}
+        previous = {name: t.read(before=batch_id, buckets=set(touched)) for name, t in tables.items()}
         for name, df in merge(previous, batch).items():
             if not tables[name].has(batch_id):
-                tables[name].write(df, batch_id)
+                tables[name].write(df, batch_id, bases[name], touched)
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -108,8 +116,8 @@ class StreamLocations:
         self.checkpoint = f"{self.root}/_checkpoint"
         self.spark = spark
 
-    def table(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str, keys=("record_id",)) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/{name}", keys)
 
 
 def _tagged_streams(spark, data_dir, kind, max_files, paths=None):
@@ -137,7 +145,7 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str, root: str | None =
     """Land weather deliveries of both datasets continuously; returns the landed series
     (valid current rows) once all available input is consumed."""
     loc = StreamLocations(spark, "weather_stream", root)
-    tables = {"current": loc.table("current")}
+    tables = {"current": loc.table("current", ["dataset", "record_id"])}
 
     def merge(prev, batch):
         return {"current": _keep_latest(prev["current"], _weather_state(batch), ["dataset", "record_id"])}
@@ -161,7 +169,7 @@ def stream_trait_upsert(spark: SparkSession, data_dir: str, root: str | None = N
                         max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
     """Merge trait deliveries of both datasets into the typed current-trait table."""
     loc = StreamLocations(spark, "traits_stream", root)
-    tables = {"current": loc.table("current")}
+    tables = {"current": loc.table("current", ["dataset", "record_id"])}
     keys = ["dataset", "record_id"]
 
     def merge(prev, batch):

@@ -1,51 +1,92 @@
-"""Current tables kept as numbered snapshots, one per micro-batch.
+"""Current tables kept as numbered snapshots, one per micro-batch, split into hash buckets of
+the record key.
 
-Batch ``n`` reads the newest complete snapshot older than ``n``, merges its changes and
-writes snapshot ``n`` to a fresh attempt folder. A batch replayed after a restart finds its
-snapshot already complete and skips it; an attempt cut short is never complete and is
-ignored, so nothing is overwritten or deleted."""
+Batch ``n`` reads only the buckets its records fall in from the newest complete snapshot
+older than ``n``, merges its changes into them and writes those buckets to a fresh folder for
+version ``n``. A small manifest, written last, lists for every bucket the folder holding its
+current rows, so untouched buckets are carried over by reference and never copied. A batch
+replayed after a restart finds its manifest and skips; a write cut short has no manifest and
+is ignored, so nothing is overwritten or deleted."""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Hash buckets per table: a micro-batch rewrites only the buckets its records fall in.
+DEFAULT_BUCKETS = 64
+MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, keys=("record_id",), buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), buckets
+
+    def bucket(self) -> Column:
+        """The bucket of a row: a hash of its key."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def complete_versions(self) -> dict[int, str]:
-        """Complete snapshot folders by version."""
+    def _manifests(self) -> dict[int, str]:
         jvm, path, fs = self._fs()
         if not fs.exists(path):
             return {}
         found = {}
         for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.setdefault(int(m.group(1)), status.getPath().toString())
+            m = _VERSION.match(status.getPath().getName())
+            manifest = jvm.org.apache.hadoop.fs.Path(status.getPath(), MANIFEST)
+            if m and status.isDirectory() and fs.exists(manifest):
+                found.setdefault(int(m.group(1)), manifest.toString())
         return found
 
     def has(self, version: int) -> bool:
-        return version in self.complete_versions()
+        return version in self._manifests()
+
+    def manifest(self, before: int | None = None) -> dict[int, str]:
+        """Bucket -> folder of the newest complete snapshot (older than ``before``)."""
+        found = {v: p for v, p in self._manifests().items() if before is None or v < before}
+        if not found:
+            return {}
+        jvm, _, fs = self._fs()
+        reader = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(fs.open(jvm.org.apache.hadoop.fs.Path(found[max(found)])), "UTF-8"))
+        try:
+            text = reader.readLine() or "{}"
+        finally:
+            reader.close()
+        return {int(b): p for b, p in json.loads(text).items()}
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot, or the newest older than ``before``."""
-        versions = {v: p for v, p in self.complete_versions().items() if before is None or v < before}
-        if not versions:
-            return None
-        return self.spark.read.parquet(versions[max(versions)])
+    def read(self, before: int | None = None, buckets=None) -> DataFrame | None:
+        """Rows of the newest complete snapshot, optionally only of some buckets; None when
+        there are none."""
+        current = self.manifest(before)
+        paths = [p for b, p in sorted(current.items()) if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}")
+    def write(self, df: DataFrame, version: int, base: dict[int, str], touched) -> None:
+        """Write the merged rows of the ``touched`` buckets as version ``version`` on top of
+        manifest ``base``, then its manifest."""
+        folder = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("_bucket", self.bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        jvm, _, fs = self._fs()
+        manifest = dict(base)
+        for b in touched:
+            part = jvm.org.apache.hadoop.fs.Path(f"{folder}/_bucket={b}")
+            if fs.exists(part):
+                manifest[b] = part.toString()
+            else:
+                manifest.pop(b, None)
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{MANIFEST}"), False)
+        try:
+            out.write(bytearray(json.dumps({str(b): p for b, p in sorted(manifest.items())}).encode()))
+        finally:
+            out.close()

@@ -66,3 +66,33 @@ def test_daily_table_rebuilds_record_when_traits_arrive_late(spark):
     assert len(second) == 2
     assert [(r["state"], r["maturity_group"], r["cluster"], r["yield_value"], r["month_day"]) for r in second] == [
         ("NC", 3, 3, 45.0, "04-01"), ("NC", 3, 3, 45.0, "04-02")]
+
+
+def test_small_batch_rewrites_only_its_bucket(spark):
+    from fieldcast.streaming.snapshots import SnapshotTable
+    src = tempfile.mkdtemp(prefix="yield-src-")
+    root = os.path.join(tempfile.mkdtemp(prefix="yield-target-"), "t")
+    _write(spark, [(i, float(i), T[0]) for i in range(300)], YIELD_SCHEMA, src, "a")
+    jobs.stream_yield_upsert(spark, "", root=root, paths={"yield_train": src})
+    _write(spark, [(7, 70.0, T[1])], YIELD_SCHEMA, src, "b")
+    got = jobs.stream_yield_upsert(spark, "", root=root, paths={"yield_train": src})
+    values = {r["record_id"]: r["yield_value"] for r in got.collect()}
+    assert len(values) == 300 and values[7] == 70.0 and values[8] == 8.0
+    manifest = SnapshotTable(spark, os.path.join(root, "current")).manifest()
+    newest = max(p.split("/v=")[1].split("/")[0] for p in manifest.values())
+    assert sum(1 for p in manifest.values() if newest in p) == 1
+
+
+def test_files_arriving_one_per_batch(spark):
+    src = tempfile.mkdtemp(prefix="traits-src-")
+    root = os.path.join(tempfile.mkdtemp(prefix="traits-target-"), "t")
+    # Three deliveries of record 1 land out of time order; the latest loaded_at must win.
+    _write(spark, [(1, "3.0", "7.0", '"AR"', "2004.0", "1.0", T[2])], TRAITS_SCHEMA, src, "a")
+    _write(spark, [(1, "4.0", "7.0", '"AR"', "2004.0", "1.0", T[0])], TRAITS_SCHEMA, src, "b")
+    _write(spark, [(1, "5.0", "7.0", 'NC ', "2004.0", "1.0", T[1]), (2, None, "x", '"IA"', "2009.0", None, T[0])],
+           TRAITS_SCHEMA, src, "c")
+    empty = tempfile.mkdtemp(prefix="traits-test-src-")
+    got = jobs.stream_trait_upsert(spark, "", root=root, max_files_per_trigger=1,
+                                   paths={"traits_train": src, "traits_test": empty})
+    rows = {r["record_id"]: (r["maturity_group"], r["genotype_id"], r["state"]) for r in got.collect()}
+    assert rows == {1: (3, 7, "AR"), 2: (None, None, "IA")}
