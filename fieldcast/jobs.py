@@ -33,6 +33,7 @@ JOBS = {
         models.train_sequence_regressor, models.predict_with_fixed_weights, models.windowed_sequence_model,
         models.train_and_score, models.all_feature_model, models.trait_yield_model, models.season_weather_model,
         models.scoring_record_yield_prediction, trials.check_relative_yield, trials.genotype_stability,
+        trials.environment_means, trials.weekly_weather_anomalies,
         streams.stream_weather_ingest, streams.stream_trait_upsert, streams.stream_yield_upsert,
         streams.stream_season_means, streams.stream_daily_table,
     ]

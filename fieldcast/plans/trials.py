@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.functions.series import WEATHER_VARIABLES as W
 from fieldcast.operators.panel import broadcast_if_small
 from fieldcast.plans import sql_parts as P
-from fieldcast.plans.explore import yielded_traits
+from fieldcast.plans.common import traits_current
+from fieldcast.plans.explore import weekly_means, yielded_traits
 
 # Genotype number of the check variety grown across the trial network.
 CHECK_GENOTYPE = 2417
@@ -67,3 +69,46 @@ GENOTYPE_STABILITY_SQL = (
     f"SELECT genotype_id, count(*) AS n_records, count(DISTINCT (location, year)) AS n_environments, "
     f"avg(yield_value) AS mean_yield, var_pop(yield_value) AS yield_variance, CASE WHEN regr_sxx(yield_value, em) > 0 "
     f"THEN regr_sxy(yield_value, em) / regr_sxx(yield_value, em) END AS stability_slope FROM j GROUP BY genotype_id")
+
+
+def environment_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per environment and genotype: records, the genotype's mean yield there, the
+    environment's mean over all its records, and the deviation of the one from the other,
+    the table behind genotype-by-environment analysis."""
+    recs = _environment_records(spark, data_dir)
+    envs = recs.groupBy("location", "year").agg(F.avg("yield_value").alias("environment_mean"))
+    per_genotype = recs.groupBy("location", "year", "genotype_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.avg("yield_value").alias("genotype_mean"))
+    out = per_genotype.join(broadcast_if_small(envs), ["location", "year"])
+    return out.select("location", "year", "genotype_id", "n_records", "genotype_mean", "environment_mean",
+                      (F.col("genotype_mean") - F.col("environment_mean")).alias("deviation"))
+
+
+ENVIRONMENT_MEANS_SQL = (
+    f"WITH {P.labelled_cte()}, r AS (SELECT * FROM ty WHERE yield_value IS NOT NULL AND location IS NOT NULL "
+    f"AND year IS NOT NULL AND genotype_id IS NOT NULL), e AS (SELECT location, year, avg(yield_value) AS em "
+    f"FROM r GROUP BY ALL), g AS (SELECT location, year, genotype_id, count(*) AS n_records, "
+    f"avg(yield_value) AS gm FROM r GROUP BY ALL) SELECT g.location, g.year, g.genotype_id, g.n_records, "
+    f"g.gm AS genotype_mean, e.em AS environment_mean, g.gm - e.em AS deviation FROM g JOIN e USING (location, year)")
+
+
+def weekly_weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training record's weekly weather minus the mean of that week at its location over
+    all of the location's records and years."""
+    weeks = weekly_means(spark, data_dir).join(
+        traits_current(spark, data_dir).select("record_id", "location", "year").where(F.col("location").isNotNull()),
+        "record_id")
+    normals = weeks.groupBy("location", "week").agg(*[F.avg(c).alias(f"_normal_{c}") for c in W])
+    out = weeks.join(broadcast_if_small(normals), ["location", "week"])
+    return out.select("record_id", "week", "location", "year",
+                      *[(F.col(c) - F.col(f"_normal_{c}")).alias(f"{c}_anomaly") for c in W])
+
+
+_W = P.WEATHER_NAMES
+WEEKLY_WEATHER_ANOMALIES_SQL = (
+    f"WITH {P.weather_valid_cte()}, {P.daily_cte()}, {P.traits_cte()}, wk AS (SELECT record_id, "
+    f"CAST(least(floor((day - 1) / 7) + 1, 30) AS INTEGER) AS week, {', '.join(f'avg({c}) AS {c}' for c in _W)} "
+    f"FROM w_daily GROUP BY ALL), j AS (SELECT wk.*, t.location, t.year FROM wk JOIN t_typed t USING (record_id) "
+    f"WHERE t.location IS NOT NULL), n AS (SELECT location, week, {', '.join(f'avg({c}) AS n_{c}' for c in _W)} "
+    f"FROM j GROUP BY ALL) SELECT j.record_id, j.week, j.location, j.year, "
+    f"{', '.join(f'j.{c} - n.n_{c} AS {c}_anomaly' for c in _W)} FROM j JOIN n USING (location, week)")
