@@ -20,11 +20,15 @@ BOX_NAMES = ("q1", "median", "q3")
 
 
 def exact_quantiles(df: DataFrame, by, value: str, probs=BOX_PROBS, names=BOX_NAMES,
-                    num_partitions: int | None = None) -> DataFrame:
-    """Per group: ``n`` (non-null values) and one interpolated quantile column per ``probs``."""
+                    num_partitions: int | None = None, tiebreak: str | None = "record_id") -> DataFrame:
+    """Per group: ``n`` (non-null values) and one interpolated quantile column per ``probs``.
+
+    ``tiebreak`` (used when ``df`` has it) extends the sort order, so that many rows with one
+    value are still spread over several ranges; equal values are interchangeable for ranks."""
     by = [by] if isinstance(by, str) else list(by)
-    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranked, _ = global_positions(vals, [*by, "_v"], "_pos", num_partitions)
+    extra = [tiebreak] if tiebreak and tiebreak in df.columns else []
+    vals = df.select(*by, F.col(value).alias("_v"), *extra).where(F.col("_v").isNotNull())
+    ranked, _ = global_positions(vals, [*by, "_v", *extra], "_pos", num_partitions)
     stats = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_start"))
     with_rank = ranked.join(broadcast_if_small(stats), by).withColumn("_r", F.col("_pos") - F.col("_start"))
     wanted = F.lit(False)

@@ -74,3 +74,15 @@ def test_quantile_rows_never_gathered_whole(skewed):
     plan = Q.exact_quantiles(skewed, "g", "y")._jdf.queryExecution().executedPlan().toString()
     assert "percentile" not in plan.lower()
     assert "collect_list" not in plan.lower()
+
+
+def test_a_value_holding_a_third_of_rows_is_split_across_ranges(spark):
+    rows = [("s", 0.0 if i % 3 == 0 else float(i), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, y double, record_id long").repartition(4)
+    q = Q.exact_quantiles(df, "g", "y", num_partitions=6).first()
+    ys = np.sort(np.array([r[1] for r in rows]))
+    assert np.allclose([q["q1"], q["median"], q["q3"]], np.quantile(ys, [0.25, 0.5, 0.75]))
+    from fieldcast.operators.positions import global_positions
+    pos, _ = global_positions(df.select("g", "y", "record_id"), ["g", "y", "record_id"], num_partitions=6)
+    sizes = [r[1] for r in pos.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 300
