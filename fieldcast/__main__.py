@@ -12,6 +12,12 @@ from fieldcast.jobs import DEFAULT_JOB, JOBS
 from fieldcast.session import build_session
 
 
+def describe(fn) -> str:
+    """The first sentence of a job's docstring on one line."""
+    text = " ".join((fn.__doc__ or "").split())
+    return text.split(". ")[0].rstrip(".") + "." if text else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fieldcast", description=__doc__)
     parser.add_argument("args", nargs="+", help="[JOB] DATA_DIR")
@@ -21,7 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     ns = parser.parse_args(argv)
     if ns.list:
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            print(f"{name:36s} {describe(JOBS[name])}")
         return 0
     job, data_dir = (ns.args if len(ns.args) == 2 else [DEFAULT_JOB, ns.args[0]])
     if job not in JOBS:
