@@ -20,7 +20,7 @@ def describe(fn) -> str:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fieldcast", description=__doc__)
-    parser.add_argument("args", nargs="+", help="[JOB] DATA_DIR")
+    parser.add_argument("args", nargs="*", help="[JOB] DATA_DIR")
     parser.add_argument("--out", help="folder to write the result to as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default="local[*]")
@@ -30,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(JOBS):
             print(f"{name:36s} {describe(JOBS[name])}")
         return 0
+    if len(ns.args) not in (1, 2):
+        parser.error("give [JOB] DATA_DIR")
     job, data_dir = (ns.args if len(ns.args) == 2 else [DEFAULT_JOB, ns.args[0]])
     if job not in JOBS:
         parser.error(f"unknown job {job!r}; --list shows the jobs")
