@@ -62,19 +62,24 @@ def run_merge_stream(stream: DataFrame, merge, tables: dict[str, SnapshotTable],
     """Run ``stream`` until all available input is consumed.
 
     Each micro-batch finds the buckets its records fall in, reads only those buckets of the
-    named tables and calls ``merge(previous, batch) -> new rows of those buckets``. All tables
-    of one job share the record key, so they share the buckets."""
+    named tables and calls ``merge(previous, batch) -> new rows of those buckets``. Each table
+    finds its own touched buckets, since tables are sized by their own rows."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if all(t.has(batch_id) for t in tables.values()):
             return
         batch = batch.persist()
-        first = next(iter(tables.values()))
-        touched = sorted(r[0] for r in batch.select(first.bucket().alias("b")).distinct().collect())
-        bases = {name: t.manifest(before=batch_id) for name, t in tables.items()}
-        previous = {name: t.read(before=batch_id, buckets=set(touched)) for name, t in tables.items()}
+        touched, bases, previous = {}, {}, {}
+        for name, t in tables.items():
+            bases[name] = t.manifest(before=batch_id)
+            if t.buckets(before=batch_id) is None:
+                touched[name], previous[name] = [], None
+                continue
+            touched[name] = sorted(r[0] for r in batch.select(t.bucket().alias("b")).distinct().collect())
+            previous[name] = t.read(before=batch_id, buckets=set(touched[name]))
+        rows = batch.count() if any(previous[n] is None and not bases[n] for n in tables) else None
         for name, df in merge(previous, batch).items():
             if not tables[name].has(batch_id):
-                tables[name].write(df, batch_id, bases[name], touched)
+                tables[name].write(df, batch_id, bases[name], touched[name], rows)
         batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

@@ -17,19 +17,28 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Hash buckets per table: a micro-batch rewrites only the buckets its records fall in.
-DEFAULT_BUCKETS = 64
+# A table's bucket count is fixed at its first write: one bucket per this many rows, at
+# most MAX_BUCKETS. A micro-batch rewrites only the buckets its records fall in.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1024
 MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, keys=("record_id",), buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), buckets
+    def __init__(self, spark: SparkSession, root: str, keys=("record_id",), buckets: int | None = None):
+        self.spark, self.root, self.keys, self._buckets = spark, root.rstrip("/"), list(keys), buckets
 
-    def bucket(self) -> Column:
+    def buckets(self, before: int | None = None) -> int | None:
+        """The table's bucket count: as given, else as recorded by its snapshots."""
+        if self._buckets is None:
+            self._buckets = self._load(before).get("buckets")
+        return self._buckets
+
+    def bucket(self, buckets: int | None = None) -> Column:
         """The bucket of a row: a hash of its key."""
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        n = buckets or self.buckets() or 1
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(n)).cast("int")
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -53,6 +62,9 @@ class SnapshotTable:
 
     def manifest(self, before: int | None = None) -> dict[int, str]:
         """Bucket -> folder of the newest complete snapshot (older than ``before``)."""
+        return {int(b): p for b, p in self._load(before).get("paths", {}).items()}
+
+    def _load(self, before: int | None = None) -> dict:
         found = {v: p for v, p in self._manifests().items() if before is None or v < before}
         if not found:
             return {}
@@ -63,7 +75,7 @@ class SnapshotTable:
             text = reader.readLine() or "{}"
         finally:
             reader.close()
-        return {int(b): p for b, p in json.loads(text).items()}
+        return json.loads(text)
 
     def read(self, before: int | None = None, buckets=None) -> DataFrame | None:
         """Rows of the newest complete snapshot, optionally only of some buckets; None when
@@ -72,11 +84,18 @@ class SnapshotTable:
         paths = [p for b, p in sorted(current.items()) if buckets is None or b in buckets]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def write(self, df: DataFrame, version: int, base: dict[int, str], touched) -> None:
+    def write(self, df: DataFrame, version: int, base: dict[int, str], touched, rows_hint: int | None = None) -> None:
         """Write the merged rows of the ``touched`` buckets as version ``version`` on top of
-        manifest ``base``, then its manifest."""
+        manifest ``base``, then its manifest. The first write sizes the buckets from
+        ``rows_hint`` (the rows that built it) or its own row count, and covers every bucket."""
         folder = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("_bucket", self.bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        buckets = self.buckets()
+        if buckets is None:
+            rows = rows_hint if rows_hint is not None else df.count()
+            buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+            self._buckets = buckets
+            touched = range(buckets)
+        df.withColumn("_bucket", self.bucket(buckets)).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
         jvm, _, fs = self._fs()
         manifest = dict(base)
         for b in touched:
@@ -87,6 +106,7 @@ class SnapshotTable:
                 manifest.pop(b, None)
         out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{MANIFEST}"), False)
         try:
-            out.write(bytearray(json.dumps({str(b): p for b, p in sorted(manifest.items())}).encode()))
+            body = {"buckets": buckets, "paths": {str(b): p for b, p in sorted(manifest.items())}}
+            out.write(bytearray(json.dumps(body).encode()))
         finally:
             out.close()

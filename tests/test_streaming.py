@@ -71,14 +71,23 @@ def test_daily_table_rebuilds_record_when_traits_arrive_late(spark):
 def test_small_batch_rewrites_only_its_bucket(spark):
     from fieldcast.streaming.snapshots import SnapshotTable
     src = tempfile.mkdtemp(prefix="yield-src-")
-    root = os.path.join(tempfile.mkdtemp(prefix="yield-target-"), "t")
+    root = tempfile.mkdtemp(prefix="yield-target-")
+    table = SnapshotTable(spark, os.path.join(root, "current"), buckets=16)
+
+    def merge(prev, batch):
+        return {"current": jobs._keep_latest(prev["current"], jobs._yield_state(batch), ["record_id"])}
+
+    def run():
+        stream = jobs.read_stream(spark, src, "yield_train")
+        jobs.run_merge_stream(stream, merge, {"current": table}, os.path.join(root, "_checkpoint"))
+        return {r["record_id"]: r["yield_value"] for r in table.read().collect()}
+
     _write(spark, [(i, float(i), T[0]) for i in range(300)], YIELD_SCHEMA, src, "a")
-    jobs.stream_yield_upsert(spark, "", root=root, paths={"yield_train": src})
+    assert len(run()) == 300 and len(table.manifest()) == 16
     _write(spark, [(7, 70.0, T[1])], YIELD_SCHEMA, src, "b")
-    got = jobs.stream_yield_upsert(spark, "", root=root, paths={"yield_train": src})
-    values = {r["record_id"]: r["yield_value"] for r in got.collect()}
+    values = run()
     assert len(values) == 300 and values[7] == 70.0 and values[8] == 8.0
-    manifest = SnapshotTable(spark, os.path.join(root, "current")).manifest()
+    manifest = table.manifest()
     newest = max(p.split("/v=")[1].split("/")[0] for p in manifest.values())
     assert sum(1 for p in manifest.values() if newest in p) == 1
 
