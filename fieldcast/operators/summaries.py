@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.functions import series as S
@@ -22,7 +22,7 @@ def group_means(df: DataFrame, by, cols, count_name: str = "n_records") -> DataF
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name), *[F.avg(c).alias(c) for c in cols])
 
 
-def week_of_season(day="day", weeks: int = 30) -> F.Column:
+def week_of_season(day="day", weeks: int = 30) -> Column:
     """Week number ``floor((d - 1) / 7) + 1``, with the last short days folded into ``weeks``."""
     d = F.col(day) if isinstance(day, str) else day
     return F.least(F.floor((d - 1) / 7) + 1, F.lit(weeks)).cast("int")
