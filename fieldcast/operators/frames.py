@@ -94,3 +94,9 @@ def rolling_windows(df: DataFrame, vector: str, timesteps: int, key="record_id",
     oldest first; rows with fewer predecessors get a shorter list."""
     w = Window.partitionBy(key).orderBy(order).rowsBetween(-timesteps, -1)
     return df.withColumn(name, F.collect_list(vector).over(w))
+
+
+def step_index(df: DataFrame, key="record_id", order="day", name: str = "step") -> DataFrame:
+    """1-based position of each row within its record in ``order``, for tables that do not
+    carry the position from the series."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(order)))

@@ -35,3 +35,13 @@ def replicate_rows(df: DataFrame, n: int, name: str = "copy") -> DataFrame:
 def select_record(df: DataFrame, key: str, value) -> DataFrame:
     """Rows of one record."""
     return df.where(F.col(key) == F.lit(value))
+
+
+def select_group(df: DataFrame, col: str, value, cols) -> DataFrame:
+    """Chosen columns of the rows of one group, such as maturity group and yield of one state."""
+    return df.where(F.col(col) == F.lit(value)).select(*cols)
+
+
+def drop_incomplete(df: DataFrame, cols) -> DataFrame:
+    """Rows with a value in every one of ``cols``; NaN counts as missing, like null."""
+    return df.dropna(how="any", subset=list(cols))

@@ -163,3 +163,17 @@ def test_replicate_rows(spark):
 def test_series_windows(panel):
     got = FR.series_windows(landed(panel), 2, 7).where("record_id = 0 AND day = 3").first()
     assert got["window"][0][0] == 10.0 and got["window"][1][0] == 20.0
+
+
+def test_select_group_and_drop_incomplete(spark, traits):
+    from fieldcast.operators.panel import drop_incomplete, select_group
+    rows = select_group(traits, "state", "NC", ["maturity_group", "yield_value"]).collect()
+    assert sorted(tuple(r) for r in rows) == [(3, 50.0), (3, 60.0)]
+    df = spark.createDataFrame([(1.0, 2.0), (float("nan"), 1.0), (None, 1.0)], "a double, b double")
+    assert drop_incomplete(df, ["a", "b"]).count() == 1
+
+
+def test_step_index_counts_within_records(spark):
+    df = spark.createDataFrame([(1, 5), (1, 3), (2, 9)], "record_id long, day int")
+    got = {(r["record_id"], r["day"]): r["step"] for r in FR.step_index(df).collect()}
+    assert got == {(1, 3): 1, (1, 5): 2, (2, 9): 1}
