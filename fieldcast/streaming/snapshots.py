@@ -95,11 +95,12 @@ class SnapshotTable:
             buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
             self._buckets = buckets
             touched = range(buckets)
-        df.withColumn("_bucket", self.bucket(buckets)).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        rows = df.withColumn("snapshot_bucket", self.bucket(buckets))
+        rows.write.mode("errorifexists").partitionBy("snapshot_bucket").parquet(folder)
         jvm, _, fs = self._fs()
         manifest = dict(base)
         for b in touched:
-            part = jvm.org.apache.hadoop.fs.Path(f"{folder}/_bucket={b}")
+            part = jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshot_bucket={b}")
             if fs.exists(part):
                 manifest[b] = part.toString()
             else:
