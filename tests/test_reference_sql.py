@@ -25,9 +25,14 @@ def _pairs():
 
 
 def _folders(test_data_dir):
-    names = ["sf0.001", os.path.join("..", "odd")]
-    return [os.path.normpath(os.path.join(test_data_dir, n)) for n in names
-            if os.path.isdir(os.path.normpath(os.path.join(test_data_dir, n)))]
+    """The smallest tables, and the copy with nulls, repeats and re-deliveries when present
+    (inside the test data folder or beside it)."""
+    folders = [os.path.join(test_data_dir, "sf0.001")]
+    for odd in (os.path.join(test_data_dir, "odd"), os.path.join(test_data_dir, os.pardir, "odd")):
+        if os.path.isdir(odd):
+            folders.append(os.path.normpath(odd))
+            break
+    return folders
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +40,9 @@ def connections(test_data_dir):
     return {d: duck_connection(d) for d in _folders(test_data_dir)}
 
 
-def test_reference_sql_pairs_found():
+def test_reference_sql_pairs_found(test_data_dir):
     assert len(_pairs()) >= 55
+    assert len(_folders(test_data_dir)) == 2
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
