@@ -57,10 +57,8 @@ def collect_in_order(df: DataFrame, by: str, value: str, order: str, name: str)
     """Per group, the list of ``value`` in ``order`` order, duplicates kept, nulls left out.
 
     The result row holds the whole group, so each group's list is assembled in one task."""
+    item = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
     return df.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.transform(
-            F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))),
-            lambda s: s["v"],
-        ).alias(name),
+        F.transform(F.array_sort(F.collect_list(item)), lambda s: s["v"]).alias(name),
     )

@@ -83,7 +83,8 @@ RECORD_COVERAGE_SQL = (
     f"UNION SELECT 'train', record_id FROM yield_train UNION SELECT 'test', record_id FROM weather_test "
     f"UNION SELECT 'test', record_id FROM traits_test) "
     f"SELECT i.dataset, i.record_id, "
-    f"CASE WHEN i.dataset = 'train' THEN i.record_id IN (SELECT record_id FROM wtr) ELSE i.record_id IN (SELECT record_id FROM wte) END AS has_weather, "
+    f"CASE WHEN i.dataset = 'train' THEN i.record_id IN (SELECT record_id FROM wtr) "
+    f"ELSE i.record_id IN (SELECT record_id FROM wte) END AS has_weather, "
     f"coalesce(CASE WHEN i.dataset = 'train' THEN (SELECT v FROM wtr WHERE wtr.record_id = i.record_id) "
     f"ELSE (SELECT v FROM wte WHERE wte.record_id = i.record_id) END, false) AS valid_weather, "
     f"CASE WHEN i.dataset = 'train' THEN i.record_id IN (SELECT record_id FROM traits_train) "
