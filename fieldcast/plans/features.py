@@ -21,7 +21,8 @@ from fieldcast.operators.positions import global_positions, shuffled_positions,
 from fieldcast.operators.scaling import apply_label_codes, fit_label_codes, fit_ranges, ranges_dict, scale, unscale
 from fieldcast.plans import sql_parts as P
 from fieldcast.plans.common import traits_current, weather_valid, yields_current
-from fieldcast.plans.tables import _TRAIN_DAILY_SQL, scoring_table, training_table
+from fieldcast.plans.tables import (_TRAIN_DAILY_SQL, TRAINING_COLUMNS, _daily_with_attributes, labelled_records,
+                                    scoring_table)
 from fieldcast.session import write_table
 from fieldcast.sources.tables import read_table
 from fieldcast.sources.weather import daily_rows
@@ -98,7 +99,14 @@ class DailyFeatures:
 
     @cached_property
     def training(self) -> DataFrame:
-        return write_table(training_table(self.spark, self.data_dir), "training_table", self.output_dir)
+        """The labelled daily training table with each record's ``split`` and shuffle
+        ``position``, attached per record before the series is exploded, so no later step
+        joins the daily rows to the split."""
+        recs = labelled_records(self.spark, self.data_dir).join(
+            self.split.select("record_id", "split", "position"), "record_id")
+        attrs = ["maturity_group", "state", "year", "cluster", "yield_value", "split", "position"]
+        daily = _daily_with_attributes(recs, attrs).select(*TRAINING_COLUMNS, "split", "position")
+        return write_table(daily, "training_rows", self.output_dir)
 
     def train_records(self) -> DataFrame:
         return self.split.where(F.col("split") == "train").select("record_id")
@@ -114,7 +122,7 @@ class DailyFeatures:
 
     @cached_property
     def ranges(self) -> DataFrame:
-        rows = self.with_state_code(self.training.join(self.train_records(), "record_id"))
+        rows = self.with_state_code(self.training.where(F.col("split") == "train"))
         return write_table(fit_ranges(rows, SCALED), "feature_ranges", self.output_dir)
 
     @cached_property
@@ -127,9 +135,14 @@ class DailyFeatures:
         return df.select("*", *[scale(c, *r[c]).alias(f"{c}_scaled") for c in cols])
 
     @cached_property
-    def scaled_training(self) -> DataFrame:
+    def scaled_rows(self) -> DataFrame:
+        """Scaled training rows with their split and shuffle position."""
         rows = self.scaled(self.with_state_code(self.training))
-        return rows.select("record_id", "day", *[f"{c}_scaled" for c in SCALED])
+        return rows.select("record_id", "day", "split", "position", *[f"{c}_scaled" for c in SCALED])
+
+    @property
+    def scaled_training(self) -> DataFrame:
+        return self.scaled_rows.select("record_id", "day", *[f"{c}_scaled" for c in SCALED])
 
     def previous_day_features(self, scaled: DataFrame, extra=()) -> DataFrame:
         """Rows of day ``d >= 2`` with ``features``, the scaled features of day ``d - 1`` of the
@@ -143,13 +156,18 @@ class DailyFeatures:
             "record_id", "day", *extra, F.array(*[p.cast("float") for p in prev]).alias("features"))
 
     @cached_property
-    def model_input(self) -> DataFrame:
-        rows = self.scaled_training.join(self.split.select("record_id", "split"), "record_id")
-        rows = rows.withColumn("label", F.col("yield_value_scaled").cast("float"))
-        framed = self.previous_day_features(rows, extra=["split", "label"])
-        out = framed.where(F.col("label").isNotNull()).select("record_id", "day", "split", "features", "label")
+    def model_rows(self) -> DataFrame:
+        """The written model input, with each row's shuffle position for batch order."""
+        rows = self.scaled_rows.withColumn("label", F.col("yield_value_scaled").cast("float"))
+        framed = self.previous_day_features(rows, extra=["split", "position", "label"])
+        out = framed.where(F.col("label").isNotNull()).select("record_id", "day", "split", "position", "features",
+                                                                "label")
         return write_table(out, "model_input", self.output_dir)
 
+    @property
+    def model_input(self) -> DataFrame:
+        return self.model_rows.select("record_id", "day", "split", "features", "label")
+
     @cached_property
     def scoring_input(self) -> DataFrame:
         rows = self.scaled(self.with_state_code(scoring_table(self.spark, self.data_dir)), MODEL_FEATURES)
