@@ -82,8 +82,11 @@ def series_windows(landed: DataFrame, timesteps: int, width: int, key="record_id
     blank = F.array_repeat(F.lit(None).cast("double"), width)
     filled = F.transform("series", lambda d: F.coalesce(d, blank))
     days = F.sequence(F.lit(timesteps), F.col("n_days"))
-    per_day = F.transform(days, lambda d: F.struct(d.cast("int").alias("day"),
-                                                   F.slice(F.col("_filled"), d - (timesteps - 1), timesteps).alias("window")))
+    def window(d):
+        return F.struct(d.cast("int").alias("day"),
+                        F.slice(F.col("_filled"), d - (timesteps - 1), timesteps).alias("window"))
+
+    per_day = F.transform(days, window)
     return (landed.where(F.col("n_days") >= timesteps).select(key, filled.alias("_filled"), "n_days")
             .select(key, F.explode(per_day).alias("w")).select(key, "w.day", "w.window"))
 

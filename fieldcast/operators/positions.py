@@ -91,7 +91,8 @@ def global_prefix(df: DataFrame, order, weight: str, name: str = "start",
     work_dir(df.sparkSession)
     ranged = _range_partitioned(df, order, num_partitions).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast("bigint")).checkpoint(eager=True)
+    local = F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast("bigint")
+    ranged = ranged.withColumn("_local", local).checkpoint(eager=True)
     totals = ranged.groupBy("_part").agg(F.sum(weight).cast("bigint").alias("_n")).collect()
     totals = sorted((r["_part"], r["_n"]) for r in totals)
     offsets, acc = [], 0

@@ -73,7 +73,8 @@ _SPLIT_CTE = (
     "count(*) OVER () AS total FROM w_valid), rsplit AS (SELECT record_id, n_days, shuffle_key, position, "
     "CASE WHEN position < floor(0.8 * total) THEN 'train' ELSE 'validation' END AS split FROM rs)")
 
-RECORD_SHUFFLE_ORDER_SQL = f"WITH {P.weather_valid_cte()}, {_SPLIT_CTE} SELECT record_id, shuffle_key, position FROM rsplit"
+RECORD_SHUFFLE_ORDER_SQL = (f"WITH {P.weather_valid_cte()}, {_SPLIT_CTE} "
+                            f"SELECT record_id, shuffle_key, position FROM rsplit")
 RECORD_SPLIT_SQL = f"WITH {P.weather_valid_cte()}, {_SPLIT_CTE} SELECT record_id, position, split, n_days FROM rsplit"
 COUNT_SPLIT_SQL = (
     "WITH r AS (SELECT DISTINCT record_id FROM traits_train) SELECT record_id, "
