@@ -60,3 +60,16 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], WEATHER_SCHEMA)
     assert landed_weather(current_weather(empty)).count() == 0
     assert current_weather(empty).where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_highest_genotype_maps_to_its_cluster(spark, small_dir):
+    from fieldcast.operators.panel import attach
+    from fieldcast.plans.common import clusters
+    dims = clusters(spark, small_dir)
+    top = dims.agg(F.max("genotype_id")).first()[0]
+    want = dims.where(F.col("genotype_id") == top).first()["cluster"]
+    rows = [(1, "1.0", f"{top}.0", '"AR"', "2004.0", "1.0", T0), (2, "1.0", f"{top + 1}.0", '"AR"', "2004.0", "1.0", T0)]
+    from fieldcast.sources.traits import current_traits
+    got = {r["record_id"]: r["cluster"] for r in attach(current_traits(spark.createDataFrame(rows, TRAITS_SCHEMA)),
+                                                         dims, key="genotype_id").collect()}
+    assert got == {1: want, 2: None}
