@@ -37,3 +37,11 @@ def test_first_rows_cut_inside_a_record(spark, small_dir):
     rows = got.orderBy("record_id", "day").collect()
     want = daily_weather(spark, small_dir).orderBy("record_id", "day").limit(n).collect()
     assert [(r["record_id"], r["day"]) for r in rows] == [(r["record_id"], r["day"]) for r in want]
+
+
+def test_training_table_shuffles_once_per_raw_table(spark, small_dir):
+    plan = _plan(tables.training_table(spark, small_dir))
+    exchanges = plan.count("Exchange hashpartitioning")
+    assert exchanges <= 3, plan
+    generate = plan.index("Generate")
+    assert "Exchange hashpartitioning" not in plan[:generate], plan
