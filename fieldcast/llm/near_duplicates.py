@@ -4,7 +4,8 @@ A document is the set of its shingles. Equal sets are put into one class first,
 document of a class goes on. In each of several independent trees, a document chooses the
 shingles that a random hash ranks first and goes down one branch for each: similar documents
 choose alike and meet. Nodes with few documents compare all of them. In nodes with many, every
-document is compared with the node's leader, and all choose again and branch further.
+document is compared with the node's leader, the one most like all others, and all choose again
+and branch further.
 
 Comparisons look at a short signature first, which rules out nearly all unrelated pairs. What
 is left is confirmed on the full sets, in an order that spares pairs whose documents are
@@ -12,6 +13,7 @@ already known to be connected."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,7 +41,13 @@ SMALL_NODE = 40
 
 #: Differing bits, of 128, up to which signatures are taken for similar. Documents at the least
 #: similarity differ in 22 on average, with a standard deviation of 4.3; unrelated ones in 64.
-SIGNATURE_BITS = 46
+SIGNATURE_BITS = 40
+
+#: Rounds that confirm each document's closest pair alone, before all that is left.
+CLOSEST_ROUNDS = 2
+
+#: Slots in which shingles are counted to tell the rare ones.
+RARITY = 1 << 20
 
 _rng = np.random.default_rng(75)
 _MULTIPLIERS = _rng.integers(1, 2**62, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,8 +110,32 @@ def sketches(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), utf8("text")), make, SKETCH)
 
 
+def _distance(x: str, y: str) -> F.Column:
+    """Differing bits of two signatures."""
+    return F.expr(f"bit_count({x}.sign_a ^ {y}.sign_a) + bit_count({x}.sign_b ^ {y}.sign_b)")
+
+
 def _alike(x: str, y: str) -> F.Column:
-    return F.expr(f"bit_count({x}.sign_a ^ {y}.sign_a) + bit_count({x}.sign_b ^ {y}.sign_b) <= {SIGNATURE_BITS}")
+    return _distance(x, y) <= SIGNATURE_BITS
+
+
+def _leaders(rows: DataFrame) -> DataFrame:
+    """Each node's document whose signature is closest to what most of the node's have.
+
+    A sum over the lower half of a 64-bit number counts two bits at once, 32 places apart."""
+    places = [(sign, place) for sign in ("sign_a", "sign_b") for place in range(32)]
+    counted = rows.groupBy("node").agg(F.count("*").alias("n"), *[
+        F.sum(F.expr(f"shiftrightunsigned({sign}, {place}) & 4294967297L")).alias(f"{sign}_{place}")
+        for sign, place in places])
+
+    def majority(sign: str) -> F.Column:
+        bits = [f"if(2 * ({half}) > n, shiftleft(1L, {place + shift}), 0L)" for place in range(32)
+                for half, shift in ((f"{sign}_{place} & 4294967295L", 0), (f"shiftrightunsigned({sign}_{place}, 32)", 32))]
+        return F.expr(" | ".join(bits)).alias(sign)
+
+    middle = counted.select("node", F.struct(majority("sign_a"), majority("sign_b")).alias("middle"))
+    near = F.struct(_distance("x", "middle").alias("distance"), "x.doc_id", "x.sign_a", "x.sign_b")
+    return rows.alias("x").join(middle, "node").groupBy("node").agg(F.min(near).alias("leader"))
 
 
 def _branches(rows: DataFrame, depth: int) -> DataFrame:
@@ -121,19 +153,26 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = []
     for depth in range(DEPTH):
         rows = _branches(rows, depth)
-        leader = F.struct(F.xxhash64("doc_id", "node").alias("rank"), "doc_id", "sign_a", "sign_b")
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(leader).alias("leader")).where("n > 1")
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         rows = write_table(rows.join(nodes, "node"), "nodes")
         small = rows.where(F.col("n") <= SMALL_NODE).select("node", "doc_id", "sign_a", "sign_b")
-        found.append(small.alias("x").join(small.alias("y"), F.expr("x.node = y.node and x.doc_id < y.doc_id")
-                                           & _alike("x", "y")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        rows = rows.where(F.col("n") > SMALL_NODE)
-        led = rows.alias("x").where(F.expr("doc_id != leader.doc_id") & _alike("x", "leader"))
-        found.append(led.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")))
-        rows = rows.drop("n", "leader")
+        met = small.alias("x").join(small.alias("y"), F.expr("x.node = y.node and x.doc_id < y.doc_id") & _alike("x", "y"))
+        found.append(met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), _distance("x", "y").alias("distance")))
+        rows = rows.where(F.col("n") > SMALL_NODE).drop("n")
+        led = rows.alias("x").join(_leaders(rows), "node").where(F.expr("x.doc_id != leader.doc_id") & _alike("x", "leader"))
+        found.append(led.select(F.least("x.doc_id", "leader.doc_id").alias("a"), F.greatest("x.doc_id", "leader.doc_id").alias("b"),
+                                _distance("x", "leader").alias("distance")))
     return write_table(reduce(DataFrame.union, found).distinct(), "pairs"), rows
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Each document's pair with the partner whose signature is closest to its own."""
+    sides = [pairs.select(F.col(x).alias("one"), F.struct("distance", F.col(y).alias("other")).alias("pair"))
+             for x, y in (("a", "b"), ("b", "a"))]
+    best = sides[0].union(sides[1]).groupBy("one").agg(F.min("pair").alias("pair"))
+    return best.select(F.least("one", "pair.other").alias("a"), F.greatest("one", "pair.other").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -166,21 +205,70 @@ def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs whose documents are not known to be connected."""
     known = lambda c: components.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in"))
     joined = pairs.join(known("a"), "a", "left").join(known("b"), "b", "left")
-    return joined.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
+    return joined.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select(*pairs.columns)
 
 
-def _in_large_nodes(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of similar signature in nodes that stayed large. Each document outside the
-    node's largest component is held against all of the node that it isn't connected with."""
-    rows = rows.select("node", "doc_id", "sign_a", "sign_b").join(
-        components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+def _unresolved(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id``, ``component`` and ``main`` of the documents in large nodes that hold several
+    components; ``main`` says that it is the largest one in every such node of the document."""
+    rows = rows.select("node", "doc_id", "sign_a", "sign_b").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     sizes = rows.groupBy("node", "component").count()
     largest = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
-    rows = rows.join(largest.where("parts > 1"), "node")
-    others = rows.where(F.col("component") != F.col("most.component"))
-    return others.alias("x").join(rows.alias("y"), F.expr("x.node = y.node and x.component != y.component") & _alike("x", "y")).select(
-        F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct()
+    mixed_nodes = rows.join(largest.where("parts > 1"), "node")
+    return write_table(mixed_nodes.groupBy("doc_id", "sign_a", "sign_b").agg(
+        F.min("component").alias("component"), F.min(F.col("component") == F.col("most.component")).alias("main")), "unresolved")
+
+
+def _rare_pairs(unresolved: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of the unresolved documents that can be similar though not yet connected.
+
+    Similar sets share one of their rarest shingles: of n, they may differ in so few that the
+    rarest ones can't all be missing in the other. In copies with many edits these are the
+    edited places, which hardly any other document has. Rarity is counted in a table of fixed
+    size; any order of the shingles would give the same links."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text")).join(unresolved, "doc_id")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY, np.int64)
+        for batch in batches:
+            for own in shingle_sets(batch.column("text")):
+                np.add.at(total, (own % np.uint64(RARITY)).astype(np.int64), 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["slot", "n"])
+
+    slots = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(RARITY, np.int64)
+    rarity[slots.column("slot").to_numpy()] = slots.column("n").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+
+    def rarest():
+        table = shared.value
+
+        def choose(batch: pa.RecordBatch) -> dict:
+            shingles, of, sizes, places = [], [], [], []
+            for i, own in enumerate(shingle_sets(batch.column("text"))):
+                order = np.lexsort((own, table[(own % np.uint64(RARITY)).astype(np.int64)]))
+                # A similar set shares at least this percentage of the shingles.
+                most = len(own) - -(-similarity * len(own) // 100) + 1
+                sizes.append(np.full(most, len(own)))
+                places.append(np.arange(most))
+                own = own[order[:most]]
+                shingles.append(own.view(np.int64))
+                of.append(np.full(len(own), i))
+            of = np.concatenate(of)
+            rows = batch.drop_columns(["text"]).take(pa.array(of))
+            return {"shingle": np.concatenate(shingles), "size": np.concatenate(sizes), "place": np.concatenate(places), **{n: rows.column(n) for n in rows.schema.names}}
+
+        return choose
+
+    rows = write_table(map_batches(texts, rarest, "shingle bigint, size bigint, place bigint, doc_id bigint, "
+                                   "sign_a bigint, sign_b bigint, component bigint, main boolean"), "rarest")
+    # Sets share nothing before their first common shingle, which leaves too little if it comes late.
+    enough = f"{100 + similarity} * least(x.size - x.place, y.size - y.place) >= {similarity} * (x.size + y.size)"
+    met = rows.where("not main").alias("x").join(rows.alias("y"), F.expr("x.shingle = y.shingle and x.component != y.component")
+                                           & F.expr(enough) & _alike("x", "y"))
+    return met.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -196,14 +284,17 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     classes = write_table(filled.groupBy(*key).agg(F.min("doc_id").alias("first")), "classes")
     firsts = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     pairs, large = candidate_pairs(firsts)
-    # A link to each document's smallest partner connects most of what is connected at all.
-    start = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = confirmed(start, docs, similarity)
-    components = connected_components(links)
-    rest = write_table(_between(pairs, components).union(_in_large_nodes(large, components)).distinct(), "pairs")
+    # Links to the closest partners connect most of what is connected at all.
+    links = components = None
+    for _ in range(CLOSEST_ROUNDS):
+        some = write_table(_closest(pairs), "closest")
+        found = confirmed(some, docs, similarity)
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+        pairs = write_table(_between(pairs.join(some, ["a", "b"], "left_anti"), components), "pairs")
+    rest = write_table(pairs.select("a", "b").union(_rare_pairs(_unresolved(large, components), docs, similarity)).distinct(), "pairs")
     if not rest.isEmpty():
-        more = confirmed(rest.join(start, ["a", "b"], "left_anti"), docs, similarity)
-        components = connected_components(links.union(more))
+        components = connected_components(links.union(confirmed(rest, docs, similarity)))
     members = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         *key, F.coalesce("component", "first").alias("component_id"))
     return sketch.join(members, key, "left").select(
