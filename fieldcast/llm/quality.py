@@ -37,7 +37,7 @@ TRAINING_DOCUMENTS, CERTAIN = (20_000, 10_000, 10_000), (0.97, 0.9, 0.9)
 
 #: Weights of the scorer for each kind but the first, and the G-test value and the logarithm of
 #: how much more often it occurs below which a feature has none.
-WEIGHTS, LEAST_EVIDENCE, LEAST_ODDS = 1 << 20, 18.0, 2.0
+WEIGHTS, LEAST_EVIDENCE, LEAST_ODDS = 1 << 20, 18.0, 4.0
 
 #: A document of which nothing speaks for junk, or for toxic, has odds of exp(-BIAS) of being it.
 #: One unusual word should not make a text toxic.
