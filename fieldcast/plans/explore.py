@@ -10,11 +10,12 @@ from fieldcast.functions.series import WEATHER_VARIABLES
 from fieldcast.operators import quantiles as Q
 from fieldcast.operators.correlation import correlation_matrix, grouped_correlations
 from fieldcast.operators.panel import attach
-from fieldcast.operators.summaries import (collect_in_order, crosstab_counts, season_means as _season_means,
-                                           weekly_means as _weekly_means)
+from fieldcast.operators.summaries import collect_in_order, crosstab_counts, weekly_means as _weekly_means
 from fieldcast.plans import sql_parts as P
-from fieldcast.plans.common import clusters, daily_weather, traits_current, weather_valid, yields_current
+from fieldcast.plans.common import clusters, daily_weather, traits_current, yields_current
 from fieldcast.session import write_table
+from fieldcast.sources.tables import read_table
+from fieldcast.sources.weather import current_season, season_deliveries
 
 W = WEATHER_VARIABLES
 _W_SQL = ", ".join(W)
@@ -37,8 +38,10 @@ def yielded_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season means of every valid current training record."""
-    return _season_means(weather_valid(spark, data_dir))
+    """Season means of every valid current training record.
+
+    Each delivery is reduced to its means before the latest one is picked."""
+    return current_season(season_deliveries(read_table(spark, data_dir, "weather_train")))
 
 
 # ---------------------------------------------------------------- season summaries

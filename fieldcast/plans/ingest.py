@@ -32,7 +32,7 @@ def land_weather(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "status", F.when(F.col("reason").isNull(), F.lit("landed")).otherwise(F.lit("quarantine")))
     path = fresh_path(spark, "weather_landing", output_dir)
     cur.write.partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(cur.schema).parquet(path)  # a partitioned write of no rows leaves no file to infer from
     landed = stored.where(F.col("status") == "landed").select(*LANDED_WEATHER_COLUMNS)
     rejected = stored.where(F.col("status") == "quarantine").select(*WEATHER_REJECT_COLUMNS)
     return landed, rejected

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions import series as S
@@ -22,10 +22,11 @@ def panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     series and full-season series."""
     def build(spark, data_dir, ds):
         raw = read_table(spark, data_dir, DATASET_TABLES[ds]["weather"])
-        per_record = raw.groupBy("record_id").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.max_by(F.struct("series"), "loaded_at").alias("cur"))
-        rec = per_record.select("n_rows", S.is_valid(F.col("cur.series")).alias("valid"),
-                                F.size("cur.series").alias("n"))
+        checked = raw.select("record_id", "loaded_at", F.struct(
+            S.is_valid("series").alias("valid"), F.size("series").alias("n")).alias("shape"))
+        per_record = checked.groupBy("record_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.max_by("shape", "loaded_at").alias("cur"))
+        rec = per_record.select("n_rows", "cur.valid", "cur.n")
         valid_n = F.when(F.col("valid"), F.col("n"))
         return rec.agg(
             F.sum("n_rows").cast("bigint").alias("n_raw_rows"), F.count(F.lit(1)).alias("n_records"),
@@ -96,18 +97,39 @@ RECORD_COVERAGE_SQL = (
     f"FROM ids i")
 
 
+def content_digest(df: DataFrame, cols: list[str]) -> Column:
+    """SHA-256 of the named columns' JSON text, in which nulls, NaN and nesting stay distinct.
+    Negative zero counts as zero."""
+    def plain(v):
+        return F.when(v == 0, F.lit(0.0)).otherwise(v)
+
+    def value(c):
+        kind = df.schema[c].dataType.simpleString()
+        if kind == "double":
+            return plain(F.col(c)).alias(c)
+        if kind == "array<array<double>>":
+            return F.transform(c, lambda day: F.transform(day, plain)).alias(c)
+        return F.col(c)
+    return F.sha2(F.to_json(F.struct(*[value(c) for c in cols])), 256)
+
+
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stored more than once in a raw table: rows, distinct deliveries, distinct
     contents and the first and last delivery time.
 
-    Contents are compared as grouping keys, where Spark treats NaN as equal to NaN."""
+    Contents are compared by a digest taken on each row. Rows equal in record and delivery
+    time are copies of one delivery, so they are counted together first and what remains is
+    one short row per delivery."""
     parts = []
     for name in RAW_TABLES:
         raw = read_table(spark, data_dir, name)
         content = [c for c in raw.columns if c not in ("record_id", "loaded_at")]
-        parts.append(raw.groupBy("record_id").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.countDistinct("loaded_at").alias("n_deliveries"),
-            F.countDistinct(F.struct(*content)).alias("n_versions"),
+        digests = raw.select("record_id", "loaded_at", content_digest(raw, content).alias("digest"))
+        deliveries = digests.groupBy("record_id", "loaded_at").agg(
+            F.count(F.lit(1)).alias("n_copies"), F.min("digest").alias("digest"))
+        parts.append(deliveries.groupBy("record_id").agg(
+            F.sum("n_copies").alias("n_rows"), F.count("loaded_at").alias("n_deliveries"),
+            F.countDistinct("digest").alias("n_versions"),
             F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
         ).where(F.col("n_rows") > 1).select(F.lit(name).alias("source"), "*"))
     return reduce(DataFrame.unionByName, parts)
@@ -135,7 +157,7 @@ def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     width = len(S.WEATHER_VARIABLES)
 
     def build(spark, data_dir, ds):
-        cur = latest_rows(read_table(spark, data_dir, DATASET_TABLES[ds]["weather"])).where(F.col("series").isNotNull())
+        raw = read_table(spark, data_dir, DATASET_TABLES[ds]["weather"])
         s = F.col("series")
         days = F.filter(s, lambda d: d.isNotNull())
 
@@ -143,8 +165,8 @@ def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             return F.size(F.filter(days, lambda d: F.get(d, i).isNull() | F.isnan(F.get(d, i)))).cast("int")
 
         values = F.flatten(days)
-        report = cur.select(
-            "record_id",
+        report = raw.select(
+            "record_id", "loaded_at", s.isNotNull().alias("has_series"),
             F.size(s).cast("int").alias("n_days"),
             S.count_days(s, lambda d: d.isNull()).alias("n_null_days"),
             S.count_days(s, lambda d: d.isNotNull() & (F.size(d) != width)).alias("n_bad_width"),
@@ -155,7 +177,8 @@ def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         complete = ((F.col("n_days") == S.SEASON_DAYS) & (F.col("n_null_days") == 0) & (F.col("n_bad_width") == 0)
                     & (F.col("n_nan") == 0) & (F.col("n_null_values") == 0)
                     & F.forall("missing_by_variable", lambda m: m == 0))
-        return report.withColumn("complete", complete)
+        current = latest_rows(report).where("has_series").drop("has_series", "loaded_at")
+        return current.withColumn("complete", complete)
     return both_datasets(build, spark, data_dir)
 
 

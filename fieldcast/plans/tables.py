@@ -78,11 +78,16 @@ COMPLETE_DAILY_ROWS_SQL = (
     + " AND ".join(f"{c} IS NOT NULL" for c in W))
 
 
+def label_records(weather: DataFrame, traits: DataFrame, yields: DataFrame, dims: DataFrame) -> DataFrame:
+    """Series with typed traits, cluster and yield, one row per record of ``weather``."""
+    recs = attach(attach(weather.select("record_id", "series"), traits), yields, cols=["yield_value"])
+    return attach(recs, dims, key="genotype_id")
+
+
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid current training series with typed traits, cluster and yield, one row per record."""
-    recs = attach(weather_valid(spark, data_dir).select("record_id", "series"), traits_current(spark, data_dir))
-    recs = attach(recs, yields_current(spark, data_dir), cols=["yield_value"])
-    return attach(recs, clusters(spark, data_dir), key="genotype_id")
+    return label_records(weather_valid(spark, data_dir), traits_current(spark, data_dir),
+                         yields_current(spark, data_dir), clusters(spark, data_dir))
 
 
 def _daily_with_attributes(records: DataFrame, attrs: list[str]) -> DataFrame:
@@ -91,10 +96,15 @@ def _daily_with_attributes(records: DataFrame, attrs: list[str]) -> DataFrame:
     return daily.withColumn("month_day", C.month_day_label("day")).withColumn("day_of_year", C.day_of_year("day"))
 
 
+def training_days(records: DataFrame) -> DataFrame:
+    """Labelled records as one row per day with the training table's columns."""
+    attrs = ["maturity_group", "state", "year", "cluster", "yield_value"]
+    return _daily_with_attributes(records, attrs).select(*TRAINING_COLUMNS)
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled daily training table, not written."""
-    attrs = ["maturity_group", "state", "year", "cluster", "yield_value"]
-    return _daily_with_attributes(labelled_records(spark, data_dir), attrs).select(*TRAINING_COLUMNS)
+    return training_days(labelled_records(spark, data_dir))
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

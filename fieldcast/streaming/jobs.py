@@ -1,10 +1,11 @@
-"""Streaming jobs: weather, trait and yield upserts, season means kept current and the
-labelled daily table maintained incrementally.
+"""Streaming jobs: weather, trait and yield deliveries landed as they arrive, season means kept
+current and the labelled daily table.
 
-Each job reads raw tables as file streams with declared schemas. A micro-batch is reduced
-to the latest delivery per record before it is merged, and the merge keeps, per record,
-the row with the greatest ``loaded_at`` seen so far, so arrival order, late rows and exact
-repeats do not change the result."""
+Each job reads raw tables as file streams with declared schemas, reduces every delivery to
+what the job needs and appends it through Spark's own file sink, whose log makes a restart
+neither lose nor repeat rows. A record's current state is the delivery with the greatest
+``loaded_at``, picked when the table is read, so arrival order, late rows, exact repeats and
+the size of any micro-batch do not change the result, and no batch rewrites earlier rows."""
 
 from __future__ import annotations
 
@@ -13,22 +14,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.functions import series as S
-from fieldcast.functions.calendar import month_day_label
-from fieldcast.operators.panel import attach
-from fieldcast.operators.summaries import season_means
 from fieldcast.plans.common import clusters
 from fieldcast.plans.explore import SEASON_MEANS_SQL
-from fieldcast.plans.ingest import INGEST_TRAITS_SQL, INGEST_WEATHER_SERIES_SQL, INGEST_YIELDS_SQL
-from fieldcast.plans.tables import PREPARE_TRAINING_TABLE_SQL, TRAINING_COLUMNS
-from fieldcast.session import fresh_path
+from fieldcast.plans.ingest import (INGEST_TRAITS_SQL, INGEST_WEATHER_SERIES_SQL, INGEST_YIELDS_SQL,
+                                    LANDED_WEATHER_COLUMNS, WEATHER_REJECT_COLUMNS)
+from fieldcast.plans.tables import PREPARE_TRAINING_TABLE_SQL, label_records, training_days
+from fieldcast.session import fresh_path, write_table
 from fieldcast.sources.schemas import TABLE_SCHEMAS
 from fieldcast.sources.tables import DATASET_TABLES, latest_rows, table_path
 from fieldcast.sources.traits import typed_traits
-from fieldcast.sources.weather import daily_rows
-from fieldcast.streaming.snapshots import SnapshotTable
+from fieldcast.sources.weather import (checked_weather, current_season, landed_weather, season_deliveries,
+                                       weather_rejects)
+from fieldcast.sources.yields import yield_deliveries
 
-W = S.WEATHER_VARIABLES
+DATASET_KEYS = ["dataset", "record_id"]
 
 # Once all rows are consumed, each stream's target equals the batch job over whole tables.
 STREAM_WEATHER_INGEST_SQL = INGEST_WEATHER_SERIES_SQL
@@ -58,225 +57,82 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def run_merge_stream(stream: DataFrame, merge, tables: dict[str, SnapshotTable], checkpoint: str) -> None:
-    """Run ``stream`` until all available input is consumed.
-
-    Each micro-batch finds the buckets its records fall in, reads only those buckets of the
-    named tables and calls ``merge(previous, batch) -> new rows of those buckets``. Each table
-    finds its own touched buckets, since tables are sized by their own rows."""
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if all(t.has(batch_id) for t in tables.values()):
-            return
-        batch = batch.persist()
-        touched, bases, previous = {}, {}, {}
-        for name, t in tables.items():
-            bases[name] = t.manifest(before=batch_id)
-            if t.buckets(before=batch_id) is None:
-                touched[name], previous[name] = [], None
-                continue
-            touched[name] = sorted(r[0] for r in batch.select(t.bucket().alias("b")).distinct().collect())
-            previous[name] = t.read(before=batch_id, buckets=set(touched[name]))
-        rows = batch.count() if any(previous[n] is None and not bases[n] for n in tables) else None
-        for name, df in merge(previous, batch).items():
-            if not tables[name].has(batch_id):
-                tables[name].write(df, batch_id, bases[name], touched[name], rows)
-        batch.unpersist()
-
-    query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def land_stream(deliveries: DataFrame, root: str, name: str) -> DataFrame:
+    """Append all available deliveries to the table ``name`` under ``root`` and return the whole
+    table. A restart passes the same ``root`` and continues after the last finished batch."""
+    path = f"{root}/{name}"
+    query = (deliveries.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", f"{root}/_checkpoint_{name}").trigger(availableNow=True).start())
     query.awaitTermination()
+    return deliveries.sparkSession.read.schema(deliveries.schema).parquet(path)
 
 
-WEATHER_STATE_DDL = ("dataset string, record_id bigint, series array<array<double>>, n_days int, reason string, "
-                     "loaded_at timestamp_ntz")
-TRAITS_STATE_DDL = ("dataset string, record_id bigint, maturity_group int, genotype_id int, state string, year int, "
-                    "location string, loaded_at timestamp_ntz")
-YIELD_STATE_DDL = "record_id bigint, yield_value double, loaded_at timestamp_ntz"
-SEASON_STATE_DDL = ("record_id bigint, reason string, loaded_at timestamp_ntz, n_days int, "
-                    + ", ".join(f"{c} double" for c in W))
-DAILY_DDL = ("record_id bigint, day int, " + ", ".join(f"{c} double" for c in W)
-             + ", month_day string, maturity_group int, state string, year int, cluster int, yield_value double")
+def _one_stream(spark, data_dir, name, max_files, paths) -> DataFrame:
+    return read_stream(spark, (paths or {}).get(name) or source_path(spark, data_dir, name), name, max_files)
 
 
-def _current_or_empty(spark: SparkSession, table: SnapshotTable, ddl: str) -> DataFrame:
-    """The newest snapshot in the stated column order, or an empty table before any batch."""
-    current = table.read()
-    empty = spark.createDataFrame([], ddl)
-    return empty if current is None else current.select(*empty.columns)
+def _tagged_streams(spark, data_dir, kind, max_files, paths) -> DataFrame:
+    """Training and test deliveries of one kind as one stream with a ``dataset`` tag."""
+    return reduce(DataFrame.unionByName, [
+        _one_stream(spark, data_dir, names[kind], max_files, paths).withColumn("dataset", F.lit(ds))
+        for ds, names in DATASET_TABLES.items()])
 
 
-def _keep_latest(previous: DataFrame | None, changes: DataFrame, keys) -> DataFrame:
-    batch = latest_rows(changes, keys)
-    if previous is None:
-        return batch
-    return latest_rows(previous.unionByName(batch), keys)
-
-
-class StreamLocations:
-    """Checkpoint and target folders of one streaming job; new ones unless given, so a
-    restart passes the same folders again."""
-
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
-        self.root = root or fresh_path(spark, name)
-        self.checkpoint = f"{self.root}/_checkpoint"
-        self.spark = spark
-
-    def table(self, name: str, keys=("record_id",)) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{name}", keys)
-
-
-def _tagged_streams(spark, data_dir, kind, max_files, paths=None):
-    parts = []
-    for ds, names in DATASET_TABLES.items():
-        if kind not in names:
-            continue
-        name = names[kind]
-        path = (paths or {}).get(name) or source_path(spark, data_dir, name)
-        parts.append(read_stream(spark, path, name, max_files).withColumn("dataset", F.lit(ds)))
-    return reduce(DataFrame.unionByName, parts)
-
-
-# ---------------------------------------------------------------- weather
-
-def _weather_state(changes: DataFrame) -> DataFrame:
-    """Stored form of weather deliveries: validation result and NaN-free series."""
-    return changes.select("dataset", "record_id", S.nan_to_null("series").alias("series"),
-                          F.when(F.col("series").isNotNull(), F.size("series")).cast("int").alias("n_days"),
-                          S.reject_reason("series").alias("reason"), "loaded_at")
+def land_weather_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None,
+                        paths: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Land weather deliveries of both datasets; returns the valid current series and the
+    quarantine, records whose current delivery fails validation with the first failed rule."""
+    stream = _tagged_streams(spark, data_dir, "weather", max_files_per_trigger, paths)
+    landed = land_stream(checked_weather(stream, DATASET_KEYS), root or fresh_path(spark, "weather_stream"), "weather")
+    current = latest_rows(landed, DATASET_KEYS)
+    return (landed_weather(current, DATASET_KEYS).select(*LANDED_WEATHER_COLUMNS),
+            weather_rejects(current, DATASET_KEYS).select(*WEATHER_REJECT_COLUMNS))
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
-    """Land weather deliveries of both datasets continuously; returns the landed series
-    (valid current rows) once all available input is consumed."""
-    loc = StreamLocations(spark, "weather_stream", root)
-    tables = {"current": loc.table("current", ["dataset", "record_id"])}
-
-    def merge(prev, batch):
-        return {"current": _keep_latest(prev["current"], _weather_state(batch), ["dataset", "record_id"])}
-
-    run_merge_stream(_tagged_streams(spark, data_dir, "weather", max_files_per_trigger, paths), merge, tables,
-                     loc.checkpoint)
-    return streamed_landed_weather(_current_or_empty(spark, tables["current"], WEATHER_STATE_DDL))
-
-
-def streamed_landed_weather(current: DataFrame) -> DataFrame:
-    return current.where(F.col("reason").isNull()).select("dataset", "record_id", "n_days", "series", "loaded_at")
-
-
-def streamed_weather_quarantine(current: DataFrame) -> DataFrame:
-    return current.where(F.col("reason").isNotNull()).select("dataset", "record_id", "reason", "n_days", "loaded_at")
-
+    """Valid current weather series of both datasets once all available input is consumed."""
+    return land_weather_stream(spark, data_dir, root, max_files_per_trigger, paths)[0]
 
-# ---------------------------------------------------------------- traits and yields
 
 def stream_trait_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
-    """Merge trait deliveries of both datasets into the typed current-trait table."""
-    loc = StreamLocations(spark, "traits_stream", root)
-    tables = {"current": loc.table("current", ["dataset", "record_id"])}
-    keys = ["dataset", "record_id"]
-
-    def merge(prev, batch):
-        return {"current": _keep_latest(prev["current"], typed_traits(batch, keys), keys)}
-
-    run_merge_stream(_tagged_streams(spark, data_dir, "traits", max_files_per_trigger, paths), merge, tables,
-                     loc.checkpoint)
-    return _current_or_empty(spark, tables["current"], TRAITS_STATE_DDL)
-
-
-def _yield_state(changes: DataFrame) -> DataFrame:
-    return changes.select("record_id", F.when(~F.isnan("yield_value"), F.col("yield_value")).alias("yield_value"),
-                          "loaded_at")
+    """Typed current traits of both datasets; a later delivery replaces an earlier one."""
+    stream = _tagged_streams(spark, data_dir, "traits", max_files_per_trigger, paths)
+    landed = land_stream(typed_traits(stream, DATASET_KEYS), root or fresh_path(spark, "traits_stream"), "traits")
+    return latest_rows(landed, DATASET_KEYS)
 
 
 def stream_yield_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
-    """Merge yield deliveries into the current-yield table; corrections replace values."""
-    loc = StreamLocations(spark, "yield_stream", root)
-    tables = {"current": loc.table("current")}
-    path = (paths or {}).get("yield_train") or source_path(spark, data_dir, "yield_train")
-    stream = read_stream(spark, path, "yield_train", max_files_per_trigger)
+    """Current yields of the training records; corrections replace values."""
+    stream = _one_stream(spark, data_dir, "yield_train", max_files_per_trigger, paths)
+    return latest_rows(land_stream(yield_deliveries(stream), root or fresh_path(spark, "yield_stream"), "yield"))
 
-    def merge(prev, batch):
-        return {"current": _keep_latest(prev["current"], _yield_state(batch), ["record_id"])}
-
-    run_merge_stream(stream, merge, tables, loc.checkpoint)
-    return _current_or_empty(spark, tables["current"], YIELD_STATE_DDL)
-
-
-# ---------------------------------------------------------------- season means
 
 def stream_season_means(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
-    """Per-record season-mean weather kept current as deliveries stream in; a record's
-    means are computed from its winning delivery only, so no record counts twice."""
-    loc = StreamLocations(spark, "season_stream", root)
-    tables = {"current": loc.table("current")}
-    path = (paths or {}).get("weather_train") or source_path(spark, data_dir, "weather_train")
-    stream = read_stream(spark, path, "weather_train", max_files_per_trigger)
-
-    def merge(prev, batch):
-        latest = latest_rows(batch, ["record_id"])
-        state = latest.select("record_id", S.nan_to_null("series").alias("series"),
-                              F.when(F.col("series").isNotNull(), F.size("series")).cast("int").alias("n_days"),
-                              S.reject_reason("series").alias("reason"), "loaded_at")
-        means = season_means(state.withColumn("series", F.when(F.col("reason").isNull(), F.col("series"))),
-                             ["record_id", "reason", "loaded_at"])
-        return {"current": _keep_latest(prev["current"], means, ["record_id"])}
+    """Season-mean weather per record, from its latest delivery only, so no record counts
+    twice. Each delivery is stored as its means; no series is kept."""
+    stream = _one_stream(spark, data_dir, "weather_train", max_files_per_trigger, paths)
+    return current_season(land_stream(season_deliveries(stream), root or fresh_path(spark, "season_stream"), "season"))
 
-    run_merge_stream(stream, merge, tables, loc.checkpoint)
-    current = _current_or_empty(spark, tables["current"], SEASON_STATE_DDL)
-    return current.where(F.col("reason").isNull()).select("record_id", "n_days", *W)
-
-
-# ---------------------------------------------------------------- labelled daily table
-
-_DELIVERY_COLUMNS = {
-    "series": "array<array<double>>", "maturity_group": "string", "genotype_id": "string", "state": "string",
-    "year": "string", "location": "string", "yield_value": "double",
-}
 
+def stream_daily_table(spark: SparkSession, data_dir: str, root: str | None = None,
+                       max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
+    """The labelled daily training table of all weather, trait and yield deliveries so far.
 
-def _as_delivery(df: DataFrame, source: str) -> DataFrame:
-    cols = [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in _DELIVERY_COLUMNS.items()]
-    return df.select(F.lit(source).alias("source"), "record_id", "loaded_at", *cols)
+    The three inputs land independently, in any order. The table is then written afresh from
+    each record's current deliveries, so no stale or doubled day can remain."""
+    root = root or fresh_path(spark, "daily_stream")
 
+    def current(name, reduced, table):
+        stream = _one_stream(spark, data_dir, name, max_files_per_trigger, paths)
+        return latest_rows(land_stream(reduced(stream), root, table))
 
-def stream_daily_table(spark: SparkSession, data_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
-    """Maintain the labelled daily training table as weather, trait and yield deliveries
-    arrive in any order; a record's days are rebuilt whenever one of its inputs changes."""
-    loc = StreamLocations(spark, "daily_stream", root)
-    tables = {n: loc.table(n) for n in ("weather", "traits", "yield", "daily")}
-    dims = clusters(spark, data_dir)
-    streams = []
-    for name, kind in (("weather_train", "weather"), ("traits_train", "traits"), ("yield_train", "yield")):
-        path = (paths or {}).get(name) or source_path(spark, data_dir, name)
-        streams.append(_as_delivery(read_stream(spark, path, name, max_files_per_trigger), kind))
-    stream = reduce(DataFrame.unionByName, streams)
-
-    def merge(prev, batch):
-        w = batch.where(F.col("source") == "weather").select("record_id", "series", "loaded_at")
-        t = batch.where(F.col("source") == "traits").select(
-            "record_id", "maturity_group", "genotype_id", "state", "year", "location", "loaded_at")
-        y = batch.where(F.col("source") == "yield").select("record_id", "yield_value", "loaded_at")
-        w_state = w.select("record_id", S.nan_to_null("series").alias("series"),
-                           S.reject_reason("series").alias("reason"), "loaded_at")
-        weather = _keep_latest(prev["weather"], w_state, ["record_id"])
-        traits = _keep_latest(prev["traits"], typed_traits(t), ["record_id"])
-        yields = _keep_latest(prev["yield"], _yield_state(y), ["record_id"])
-        touched = batch.select("record_id").distinct()
-        recs = weather.where(F.col("reason").isNull()).join(touched, "record_id").select("record_id", "series")
-        recs = attach(recs, traits.select("record_id", "maturity_group", "genotype_id", "state", "year"))
-        recs = attach(recs, yields.select("record_id", "yield_value"))
-        recs = attach(recs, dims, key="genotype_id")
-        attrs = ["maturity_group", "state", "year", "cluster", "yield_value"]
-        rebuilt = daily_rows(recs.select("record_id", "series", *attrs), ["record_id", *attrs])
-        rebuilt = rebuilt.withColumn("month_day", month_day_label("day")).select(*TRAINING_COLUMNS)
-        daily = rebuilt if prev["daily"] is None else (
-            prev["daily"].join(touched, "record_id", "left_anti").unionByName(rebuilt))
-        return {"weather": weather, "traits": traits, "yield": yields, "daily": daily}
-
-    run_merge_stream(stream, merge, tables, loc.checkpoint)
-    return _current_or_empty(spark, tables["daily"], DAILY_DDL)
+    weather = landed_weather(current("weather_train", checked_weather, "weather"))
+    traits = current("traits_train", typed_traits, "traits")
+    yields = current("yield_train", yield_deliveries, "yield")
+    days = training_days(label_records(weather, traits, yields, clusters(spark, data_dir)))
+    return write_table(days, "daily", root)

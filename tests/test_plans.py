@@ -1,9 +1,12 @@
 """Physical plans: filters and columns reach the Parquet scan, windows are partitioned by
 record, and dimensions are broadcast."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from fieldcast.plans import explore, features, tables
+from fieldcast.plans import explore, features, ingest, quality, tables
 from fieldcast.plans.common import daily_weather
 
 
@@ -45,3 +48,13 @@ def test_training_table_shuffles_once_per_raw_table(spark, small_dir):
     assert exchanges <= 3, plan
     generate = plan.index("Generate")
     assert "Exchange hashpartitioning" not in plan[:generate], plan
+
+
+@pytest.mark.parametrize("job", [
+    explore.season_means, explore.state_season_summary, explore.location_year_season_means,
+    explore.season_correlation_matrix, quality.panel_shape, quality.weather_quality_report, quality.record_coverage,
+    quality.redelivered_records, ingest.weather_rejects, tables.daily_calendar, features.record_shuffle_order,
+    features.record_split], ids=lambda job: job.__name__)
+def test_series_are_reduced_before_the_shuffle(spark, small_dir, job):
+    lines = _plan(job(spark, small_dir)).splitlines()
+    assert not [line for line in lines if "Aggregate(" in line and re.search(r"\bseries#", line)]

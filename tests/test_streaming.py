@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fieldcast.plans import ingest
 from fieldcast.sources.schemas import TRAITS_SCHEMA, WEATHER_SCHEMA, YIELD_SCHEMA
 from fieldcast.streaming import jobs
 
@@ -68,28 +69,29 @@ def test_daily_table_rebuilds_record_when_traits_arrive_late(spark):
         ("NC", 3, 3, 45.0, "04-01"), ("NC", 3, 3, 45.0, "04-02")]
 
 
-def test_small_batch_rewrites_only_its_bucket(spark):
-    from fieldcast.streaming.snapshots import SnapshotTable
+def test_large_batch_after_a_single_row(spark):
     src = tempfile.mkdtemp(prefix="yield-src-")
-    root = tempfile.mkdtemp(prefix="yield-target-")
-    table = SnapshotTable(spark, os.path.join(root, "current"), buckets=16)
-
-    def merge(prev, batch):
-        return {"current": jobs._keep_latest(prev["current"], jobs._yield_state(batch), ["record_id"])}
+    root = os.path.join(tempfile.mkdtemp(prefix="yield-target-"), "t")
 
     def run():
-        stream = jobs.read_stream(spark, src, "yield_train")
-        jobs.run_merge_stream(stream, merge, {"current": table}, os.path.join(root, "_checkpoint"))
-        return {r["record_id"]: r["yield_value"] for r in table.read().collect()}
-
-    _write(spark, [(i, float(i), T[0]) for i in range(300)], YIELD_SCHEMA, src, "a")
-    assert len(run()) == 300 and len(table.manifest()) == 16
-    _write(spark, [(7, 70.0, T[1])], YIELD_SCHEMA, src, "b")
-    values = run()
-    assert len(values) == 300 and values[7] == 70.0 and values[8] == 8.0
-    manifest = table.manifest()
-    newest = max(p.split("/v=")[1].split("/")[0] for p in manifest.values())
-    assert sum(1 for p in manifest.values() if newest in p) == 1
+        got = jobs.stream_yield_upsert(spark, "", root=root, paths={"yield_train": src})
+        return {r["record_id"]: r["yield_value"] for r in got.collect()}
+
+    _write(spark, [(7, 70.0, T[1])], YIELD_SCHEMA, src, "a")
+    assert run() == {7: 70.0}
+    _write(spark, [(i, float(i), T[0]) for i in range(3000)], YIELD_SCHEMA, src, "b")
+    assert run() == {**{i: float(i) for i in range(3000)}, 7: 70.0}
+    assert len(run()) == 3000
+
+
+def test_streamed_quarantine_equals_batch_quarantine(spark, small_dir):
+    _, quarantine = jobs.land_weather_stream(spark, small_dir)
+    want = ingest.weather_rejects(spark, small_dir)
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_without_deliveries_gives_no_rows(spark):
+    assert jobs.stream_yield_upsert(spark, "", paths={"yield_train": tempfile.mkdtemp(prefix="none-")}).count() == 0
 
 
 def test_files_arriving_one_per_batch(spark):

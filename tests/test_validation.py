@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fieldcast.functions.text import parse_int, strip_quotes
+from fieldcast.plans.ingest import land_weather
 from fieldcast.sources.schemas import TRAITS_SCHEMA, WEATHER_SCHEMA
 from fieldcast.sources.tables import latest_rows
 from fieldcast.sources.traits import trait_rejects
@@ -73,3 +74,10 @@ def test_highest_genotype_maps_to_its_cluster(spark, small_dir):
     got = {r["record_id"]: r["cluster"] for r in attach(current_traits(spark.createDataFrame(rows, TRAITS_SCHEMA)),
                                                          dims, key="genotype_id").collect()}
     assert got == {1: want, 2: None}
+
+
+def test_empty_weather_tables_land_no_rows(spark, tmp_path):
+    for name in ("weather_train", "weather_test"):
+        spark.createDataFrame([], WEATHER_SCHEMA).write.parquet(str(tmp_path / f"{name}.parquet"))
+    landed, rejected = land_weather(spark, str(tmp_path))
+    assert landed.count() == 0 and rejected.count() == 0
