@@ -76,7 +76,9 @@ def labelled_cte(name: str = "ty") -> str:
 
 
 def guarded_corr(a: str, b: str) -> str:
-    return (f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+    def varies(x: str, y: str) -> str:
+        return f"min({x}) FILTER (WHERE {y} IS NOT NULL) < max({x}) FILTER (WHERE {y} IS NOT NULL)"
+    return (f"CASE WHEN {varies(a, b)} AND {varies(b, a)} AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
             f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END")
 
 

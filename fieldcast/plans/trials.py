@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.series import WEATHER_VARIABLES as W
+from fieldcast.functions.stats import varies
 from fieldcast.operators.panel import broadcast_if_small
 from fieldcast.plans import sql_parts as P
 from fieldcast.plans.common import traits_current
@@ -53,7 +54,7 @@ def genotype_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     envs = recs.groupBy("location", "year").agg(F.avg("yield_value").alias("environment_mean"))
     joined = recs.join(broadcast_if_small(envs), ["location", "year"])
     y, e = F.col("yield_value"), F.col("environment_mean")
-    slope = F.when(F.regr_sxx(y, e) > 0, F.regr_sxy(y, e) / F.regr_sxx(y, e))
+    slope = F.when(varies(e, y) & (F.regr_sxx(y, e) > 0), F.regr_sxy(y, e) / F.regr_sxx(y, e))
     return joined.groupBy("genotype_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.countDistinct("location", "year").alias("n_environments"),
@@ -67,7 +68,7 @@ GENOTYPE_STABILITY_SQL = (
     f"AND year IS NOT NULL AND genotype_id IS NOT NULL), e AS (SELECT location, year, avg(yield_value) AS em "
     f"FROM r GROUP BY ALL), j AS (SELECT r.*, e.em FROM r JOIN e USING (location, year)) "
     f"SELECT genotype_id, count(*) AS n_records, count(DISTINCT (location, year)) AS n_environments, "
-    f"avg(yield_value) AS mean_yield, var_pop(yield_value) AS yield_variance, CASE WHEN regr_sxx(yield_value, em) > 0 "
+    f"avg(yield_value) AS mean_yield, var_pop(yield_value) AS yield_variance, CASE WHEN min(em) < max(em) "
     f"THEN regr_sxy(yield_value, em) / regr_sxx(yield_value, em) END AS stability_slope FROM j GROUP BY genotype_id")
 
 

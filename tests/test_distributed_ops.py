@@ -5,7 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldcast.functions.stats import guarded_corr
+from fieldcast.model.train import _sum_blocks
 from fieldcast.operators import quantiles as Q
+from fieldcast.operators.metrics import regression_metrics
 from fieldcast.operators.positions import global_positions, global_prefix
 
 
@@ -86,3 +89,20 @@ def test_a_value_holding_a_third_of_rows_is_split_across_ranges(spark):
     pos, _ = global_positions(df.select("g", "y", "record_id"), ["g", "y", "record_id"], num_partitions=6)
     sizes = [r[1] for r in pos.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 300
+
+
+def test_constant_side_has_no_correlation(spark):
+    """Merging partial results leaves a tiny positive sum of squares for a constant column."""
+    for constant in (1.0, 0.1, 3.3, 57.77):
+        df = spark.range(99, numPartitions=2).select(F.lit(constant).alias("a"), F.sin("id").alias("b"))
+        assert df.agg(guarded_corr("a", "b").alias("r")).first()["r"] is None
+        assert regression_metrics(df, "a", "b").first()["r2"] == 0.0
+
+
+def test_state_vectors_of_many_shards_add_up(spark):
+    n = 1100
+    parts = spark.range(n, numPartitions=n).select(
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("block"), "id").select(
+        F.col("block").cast("int"), F.array((F.col("id") + F.col("block")).cast("double"), F.lit(1.0)).alias("values"))
+    total = n * (n - 1) / 2
+    assert _sum_blocks(parts, n).tolist() == [total, n, total + n, n]
