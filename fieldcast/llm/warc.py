@@ -191,7 +191,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return archives.repartition("path").mapInArrow(read, schema)
+    # The list of paths is tiny; without a number of its own, adaptive execution would merge it into one task.
+    return archives.repartitionByRange(max(1, archives.count()), "path").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
