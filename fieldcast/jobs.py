@@ -14,7 +14,7 @@ JOBS = {
         quality.genotype_cluster_lookup, quality.unknown_genotypes, quality.unseen_scoring_categories,
         tables.flatten_weather, tables.daily_calendar, tables.complete_daily_rows, tables.prepare_training_table,
         tables.prepare_training_table_wide, tables.prepare_scoring_table, tables.attach_yield,
-        tables.first_daily_rows, tables.single_record_weather, tables.export_trait_csv,
+        tables.first_daily_rows, tables.daily_trait_rows, tables.single_record_weather, tables.export_trait_csv,
         explore.season_means, explore.season_means_with_yield, explore.state_season_summary,
         explore.location_year_season_means, explore.weekly_means, explore.mean_yield_by_year,
         explore.state_maturity_mean_yield, explore.maturity_mean_yield_all_states, explore.state_year_mean_yield,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldcast.functions import calendar as C
-from fieldcast.functions.series import WEATHER_VARIABLES
-from fieldcast.operators.panel import attach
+from fieldcast.functions.series import SEASON_DAYS, WEATHER_VARIABLES
+from fieldcast.operators.panel import attach, replicate_rows
 from fieldcast.operators.positions import global_prefix
 from fieldcast.plans import sql_parts as P
 from fieldcast.plans.common import (both_datasets, clusters, daily_weather, traits_current, weather_valid,
@@ -222,3 +222,18 @@ def export_trait_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 EXPORT_TRAIT_CSV_SQL = (
     f"WITH {P.yields_cte()} SELECT t.record_id, t.maturity_group, t.genotype_id, t.state, t.year, t.location, "
     f"y.yield_value FROM {P.latest('traits_train')} t LEFT JOIN y_cur y USING (record_id)")
+
+
+def daily_trait_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training record's traits, yield and cluster once per season day, ready to stand
+    beside daily weather, whatever weather the record has."""
+    records = attach(traits_current(spark, data_dir), yields_current(spark, data_dir), cols=["yield_value"])
+    records = attach(records, clusters(spark, data_dir), key="genotype_id")
+    return replicate_rows(records, SEASON_DAYS, "day").select(
+        "record_id", "day", "maturity_group", "genotype_id", "state", "year", "location", "yield_value", "cluster")
+
+
+DAILY_TRAIT_ROWS_SQL = (
+    f"WITH {P.labelled_cte()} SELECT ty.record_id, CAST(d AS INTEGER) AS day, ty.maturity_group, ty.genotype_id, "
+    f"ty.state, ty.year, ty.location, ty.yield_value, g.cluster FROM ty "
+    f"LEFT JOIN genotype_cluster g ON g.genotype_id = ty.genotype_id CROSS JOIN range(1, 215) t(d)")
