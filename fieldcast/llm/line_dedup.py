@@ -24,7 +24,7 @@ from fieldcast.llm.words import Words, group_hashes, hash_words, mixed
 #: A line is wrapped behind one word in so many, on average.
 WRAP = 6
 
-#: Windows of fewer words repeat by chance and are left alone.
+#: Windows with wrapped lines repeat by chance if they have fewer words, and are left alone.
 LEAST_WORDS = 8
 
 #: Windows that a task compares among themselves before it hands them on.
@@ -35,29 +35,40 @@ WINDOWS = "window bigint, repeated boolean, doc_id bigint, first bigint, after b
 
 def line_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash, text, first byte, byte after it) of every window of three lines; the bytes count
-    from the text's beginning."""
+    from the text's beginning.
+
+    Three lines as the text has them are a window however short they are."""
     n = len(words.hash)
     if n < 3:
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    before = np.concatenate([[np.uint64(0)], words.hash[:-1]])
-    cut = mixed(before * np.uint64(3) + words.hash) % np.uint64(WRAP) == 0
     line_breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
     following = np.append(words.first[1:], len(words.data))
-    cut |= line_breaks[following] > line_breaks[words.after]
-    cut[:-1] |= words.text[1:] != words.text[:-1]
-    cut[-1] = True
-    lines = np.concatenate([[0], np.flatnonzero(cut[:-1]) + 1])
-    text, hashes = words.text[lines], group_hashes(words.hash, lines)
-    sizes = np.diff(lines, append=n)
-    ends = words.first[np.minimum(lines + sizes, n - 1)]  # up to the next line of the same text
-    last_of_text = np.append(text[1:] != text[:-1], True)
-    ends[last_of_text] = words.texts[text[last_of_text] + 1]
-    if len(lines) < 3:
+    own_end = line_breaks[following] > line_breaks[words.after]
+    own_end[:-1] |= words.text[1:] != words.text[:-1]
+    own_end[-1] = True
+    before = np.concatenate([[np.uint64(0)], words.hash[:-1]])
+    wrapped = ~own_end & (mixed(before * np.uint64(3) + words.hash) % np.uint64(WRAP) == 0)
+
+    found = []
+    for ends in (own_end, own_end | wrapped):
+        bounds = np.concatenate([[0], np.flatnonzero(ends) + 1])
+        if len(bounds) < 4:
+            continue
+        hashes, first, after = group_hashes(words.hash, bounds[:-1]), bounds[:-3], bounds[3:]
+        three = mixed(mixed(hashes[:-2] * np.uint64(5) + hashes[1:-1]) * np.uint64(5) + hashes[2:])
+        keep = words.text[first] == words.text[after - 1]
+        if ends is not own_end:
+            breaks = np.concatenate([[False], wrapped[bounds[1:] - 1]])
+            keep &= (after - first >= LEAST_WORDS) & (breaks[:-3] | breaks[1:-2] | breaks[2:-1] | breaks[3:])
+        found.append((three[keep], first[keep], after[keep]))
+    if not found:
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    whole = (text[:-2] == text[2:]) & (sizes[:-2] + sizes[1:-1] + sizes[2:] >= LEAST_WORDS)
-    three = mixed(mixed(hashes[:-2] * np.uint64(5) + hashes[1:-1]) * np.uint64(5) + hashes[2:])
-    own = words.texts[text[:-2]]
-    return three[whole], text[:-2][whole], (words.first[lines[:-2]] - own)[whole], (ends[2:] - own)[whole]
+    window, first, after = map(np.concatenate, zip(*found))
+    text = words.text[first]
+    stop = words.first[np.minimum(after, n - 1)]  # up to the next line of the same text
+    last = (after == n) | (words.text[np.minimum(after, n - 1)] != text)
+    stop[last] = words.texts[text[last] + 1]
+    return window, text, words.first[first] - words.texts[text], stop - words.texts[text]
 
 
 def _first_seen(window: np.ndarray, doc: np.ndarray, first: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
@@ -67,11 +78,15 @@ def _first_seen(window: np.ndarray, doc: np.ndarray, first: np.ndarray, after: n
     seen = np.zeros(len(window), bool)
     seen[np.unique(window, return_index=True)[1]] = True
     again = np.flatnonzero(~seen)
+    # A window may end behind the next one, so spans reach as far as any of theirs; documents lie apart.
+    base = np.cumsum(np.diff(doc[again], prepend=doc[again[:1]]) != 0) << 32
+    reach = np.maximum.accumulate(base + after[again])
     apart = np.ones(len(again), bool)
-    apart[1:] = (doc[again[1:]] != doc[again[:-1]]) | (first[again[1:]] > after[again[:-1]])
+    apart[1:] = (base + first[again])[1:] > reach[:-1]
+    apart[1:] |= base[1:] != base[:-1]
     begins = np.flatnonzero(apart)
-    ends = np.append(begins[1:], len(again)) - 1
-    span_doc, span_first, span_after = doc[again[begins]], first[again[begins]], after[again[ends]] if len(again) else again
+    ends = np.append(begins[1:], len(again))[:len(begins)] - 1
+    span_doc, span_first, span_after = doc[again[begins]], first[again[begins]], (reach - base)[ends]
     # Spans need no partner: a key of their own keeps them from meeting in one task.
     key = mixed(span_doc.astype(np.uint64) * np.uint64(0x10001) + span_first.astype(np.uint64))
     return pa.RecordBatch.from_arrays([

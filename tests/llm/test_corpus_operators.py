@@ -112,6 +112,13 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert left[:60] == texts[1].split()[:60] and left[-60:] == texts[1].split()[-60:] and len(left) < 120 + 45
 
 
+def test_repeated_short_lines_go(spark):
+    menu = "Home\nOur team\nNews\nContact\n"
+    docs = spark.createDataFrame([(1, menu + "first of all", "x"), (2, "second\n" + menu + "a text", "x")], DOCS)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert out == {1: menu + "first of all", 2: "second\na text"}
+
+
 def test_archive_round_trip_and_damage(spark, tmp_path):
     pages = [(1, "u", "same"), (5, "u", "same"), (2, None, None), (3, "x", LONG), (4, "y", "é")]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "w"))
