@@ -4,9 +4,10 @@ Three consecutive lines are a window. A window that has been seen before, in thi
 in one with a smaller id, is a repeat; what repeats cover is taken out of the text.
 
 Web text often has a whole section in one line, and copied passages begin and end anywhere in
-it. So long lines are wrapped: a line also ends behind any word whose hash, taken with the
-word before it, is a multiple of ``WRAP``. Equal passages are thus wrapped alike wherever they
-stand."""
+it. So long lines are wrapped: of any ``WRAP`` consecutive words in a line, the line also ends
+behind the one whose hash, taken with the word before it, is smallest. Equal passages are thus
+wrapped alike wherever they stand, but for their edges, and no piece is longer than ``WRAP``
+words: whatever is copied from 4 * WRAP + 2 words on holds a whole window."""
 
 from __future__ import annotations
 
@@ -21,21 +22,71 @@ from pyspark.sql.types import StringType
 from fieldcast.llm.batches import read_table, utf8
 from fieldcast.llm.words import Words, group_hashes, hash_words, mixed
 
-#: A line is wrapped behind one word in so many, on average.
-WRAP = 6
+#: The most words between two places where a line is wrapped; on average it is about half as many.
+WRAP = 12
 
-#: Windows with wrapped lines repeat by chance if they have fewer words, and are left alone.
+#: Windows with wrapped lines repeat by chance if they have fewer words, so they take in further
+#: lines until they have as many.
 LEAST_WORDS = 8
 
 #: Windows that a task compares among themselves before it hands them on.
 TASK_WINDOWS = 4_000_000
 
+#: Multiplier of the hashes of word runs, and its inverse modulo 2**64.
+STEP = 0x9E3779B97F4A7C15
+BACK = pow(STEP, -1, 1 << 64)
+
 WINDOWS = "window bigint, repeated boolean, doc_id bigint, first bigint, after bigint"
 
 
+def _extreme(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The smallest or largest of each ``WRAP`` consecutive values."""
+    size = 1
+    while size < WRAP:
+        step = min(size, WRAP - size)
+        values = pick(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _wrapped(words: Words, own_end: np.ndarray) -> np.ndarray:
+    """Whether a line is wrapped behind each word. Only what stands in the line matters."""
+    line = np.cumsum(own_end) - own_end
+    before = np.concatenate([[np.uint64(0)], np.where(own_end, np.uint64(0), words.hash)[:-1]])
+    rank = mixed(before * np.uint64(3) + words.hash) | np.uint64(1)
+    if len(rank) < WRAP:
+        return np.zeros(len(rank), bool)
+    smallest = np.where(line[:len(line) - WRAP + 1] == line[WRAP - 1:], _extreme(np.minimum, rank), np.uint64(0))
+    beyond = np.zeros(WRAP - 1, np.uint64)
+    return ~own_end & (_extreme(np.maximum, np.concatenate([beyond, smallest, beyond])) == rank)
+
+
+def _own_windows(words: Words, own_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first word, word after it) of every three lines as the text has them."""
+    bounds = np.concatenate([[0], np.flatnonzero(own_end) + 1])
+    hashes = group_hashes(words.hash, bounds[:-1])
+    three = mixed(mixed(hashes[:-2] * np.uint64(5) + hashes[1:-1]) * np.uint64(5) + hashes[2:])
+    return three, bounds[:-3], bounds[3:]
+
+
+def _wrapped_windows(words: Words, own_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same of every three lines or more, of ``LEAST_WORDS`` at least, of which one is wrapped."""
+    wrapped = _wrapped(words, own_end)
+    bounds = np.concatenate([[0], np.flatnonzero(own_end | wrapped) + 1])
+    begin = np.arange(len(bounds))
+    end = np.maximum(begin + 3, np.searchsorted(bounds, bounds + LEAST_WORDS))
+    begin, end = begin[end < len(bounds)], end[end < len(bounds)]
+    breaks = np.concatenate([[0, 0], np.cumsum(wrapped[bounds[1:] - 1])])
+    some = breaks[end + 1] > breaks[begin]
+    first, after = bounds[begin[some]], bounds[end[some]]
+    n = len(words.hash)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hash * np.cumprod(np.full(n, STEP, np.uint64)))])
+    return mixed((sums[after] - sums[first]) * np.cumprod(np.full(n, BACK, np.uint64))[first]), first, after
+
+
 def line_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, text, first byte, byte after it) of every window of three lines; the bytes count
-    from the text's beginning.
+    """(hash, text, first byte, byte after it) of every window; the bytes count from the text's
+    beginning.
 
     Three lines as the text has them are a window however short they are."""
     n = len(words.hash)
@@ -46,27 +97,12 @@ def line_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     own_end = line_breaks[following] > line_breaks[words.after]
     own_end[:-1] |= words.text[1:] != words.text[:-1]
     own_end[-1] = True
-    before = np.concatenate([[np.uint64(0)], words.hash[:-1]])
-    wrapped = ~own_end & (mixed(before * np.uint64(3) + words.hash) % np.uint64(WRAP) == 0)
-
-    found = []
-    for ends in (own_end, own_end | wrapped):
-        bounds = np.concatenate([[0], np.flatnonzero(ends) + 1])
-        if len(bounds) < 4:
-            continue
-        hashes, first, after = group_hashes(words.hash, bounds[:-1]), bounds[:-3], bounds[3:]
-        three = mixed(mixed(hashes[:-2] * np.uint64(5) + hashes[1:-1]) * np.uint64(5) + hashes[2:])
-        keep = words.text[first] == words.text[after - 1]
-        if ends is not own_end:
-            breaks = np.concatenate([[False], wrapped[bounds[1:] - 1]])
-            keep &= (after - first >= LEAST_WORDS) & (breaks[:-3] | breaks[1:-2] | breaks[2:-1] | breaks[3:])
-        found.append((three[keep], first[keep], after[keep]))
-    if not found:
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    window, first, after = map(np.concatenate, zip(*found))
-    text = words.text[first]
-    stop = words.first[np.minimum(after, n - 1)]  # up to the next line of the same text
-    last = (after == n) | (words.text[np.minimum(after, n - 1)] != text)
+    window, first, after = map(np.concatenate, zip(_own_windows(words, own_end), _wrapped_windows(words, own_end)))
+    whole = words.text[first] == words.text[after - 1]
+    window, first, after = window[whole], first[whole], after[whole]
+    text, following = words.text[first], np.minimum(after, n - 1)
+    stop = words.first[following]  # up to the next line of the same text
+    last = (after == n) | (words.text[following] != text)
     stop[last] = words.texts[text[last] + 1]
     return window, text, words.first[first] - words.texts[text], stop - words.texts[text]
 

@@ -8,11 +8,13 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldcast.llm import (decontamination, language_model, licenses, line_dedup, near_duplicates, nearest, packing,
                            quality, token_store, warc)
+from fieldcast.llm.words import hash_words
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 DOCS = "doc_id bigint, text string, n_hit string"  # n_hit: a column that clashes with results
@@ -119,6 +121,17 @@ def test_repeated_short_lines_go(spark):
     assert out == {1: menu + "first of all", 2: "second\na text"}
 
 
+def test_every_copied_passage_of_51_words_holds_a_window():
+    texts = [f"{made_up(30, 10_000 * side + i)} {passage} {made_up(30, 50_000 * side + i)}".encode()
+             for side in (1, 2) for i in range(1000) for passage in ["la " * 51 if i == 0 else made_up(51, -i)]]
+    seen = [set() for _ in texts]
+    for start, words in hash_words(pa.array(texts, pa.binary())):
+        window, text, *_ = line_dedup.line_windows(words)
+        for w, t in zip(window.tolist(), (start + text).tolist()):
+            seen[t].add(w)
+    assert all(seen[i] & seen[1000 + i] for i in range(1000))
+
+
 def test_archive_round_trip_and_damage(spark, tmp_path):
     pages = [(1, "u", "same"), (5, "u", "same"), (2, None, None), (3, "x", LONG), (4, "y", "é")]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "w"))
