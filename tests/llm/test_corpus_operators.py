@@ -153,6 +153,39 @@ def test_license_templates():
         licenses.compile_template("[[a]] b")
 
 
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as
+    published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("label, notice", [
+    ("gpl-3.0", GNU_NOTICE.format("General Public License", "3")),
+    ("gpl-2.0", GNU_NOTICE.format("General Public License", "2").replace(", either", "; either")),
+    ("gpl-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                "published by the Free Software Foundation."),
+    ("lgpl-3.0", GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("lgpl-2.1", GNU_NOTICE.format("Lesser General Public\n * License", "2.1")),
+    ("lgpl-2.0", GNU_NOTICE.format("Library General Public License", "2")),
+    ("agpl-3.0", GNU_NOTICE.format("Affero General Public License", "3")),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'),
+    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+])
+def test_published_license_notices(label, notice):
+    assert licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES).scan(notice.encode())[3] == {label}
+
+
+@pytest.mark.parametrize("label, file", [("apache-2.0", "Apache-2.0"), ("gpl-3.0", "GPL-3"), ("gpl-2.0", "GPL-2"),
+                                         ("lgpl-3.0", "LGPL-3"), ("lgpl-2.1", "LGPL-2.1"), ("mpl-2.0", "MPL-2.0")])
+def test_published_license_texts(label, file):
+    path = f"/usr/share/common-licenses/{file}"
+    if not os.path.exists(path):
+        pytest.skip("the system has no copy of this license")
+    with open(path, "rb") as text:
+        found = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES).scan(text.read())[3]
+    assert f"{label}-text" in found and "agpl-3.0" not in found
+
+
 def test_nearest_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=4).tolist()) for i in range(60)] + [(60 + i, [1.0, 2.0, 3.0, 4.0]) for i in range(30)]
