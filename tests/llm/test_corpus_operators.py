@@ -205,6 +205,19 @@ def test_language_model_adapts_and_keeps_the_base_score(docs):
     assert all(np.isfinite(r["score"]) and r["score"] <= 0 for r in rows.values())
 
 
+def test_language_model_tells_prose_from_its_words_in_random_order(spark):
+    rng, sentences = random.Random(3), [made_up(12, i) for i in range(40)]
+    texts = [" ".join(rng.choices(sentences, k=20)) for _ in range(300)]
+    out = [i for i in range(300) if zlib.crc32(str(i).encode()) % language_model.FOLDS == 0][:2]
+    words = texts[out[0]].split()
+    rng.shuffle(words)
+    texts[out[1]] = " ".join(words)
+    rows = {r["doc_id"]: r for r in language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    prose, garbled = (rows[i] for i in out)
+    assert prose["held_out"] and garbled["held_out"] and abs(prose["base_score"] - garbled["base_score"]) < 1e-6
+    assert prose["score"] > 0.7 * garbled["score"]
+
+
 def test_quality_model_separates_made_up_junk_and_insults(spark):
     texts = [made_up(60, i) for i in range(60)] + ["!! ".join(made_up(60, i).upper().split()) for i in range(60, 90)]
     texts += [made_up(30, i) + " idiot moron " + made_up(30, -i) for i in range(90, 120)] + [None, ""]
