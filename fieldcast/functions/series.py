@@ -52,6 +52,11 @@ def day_value(day: Column, index: int) -> Column:
     return F.get(day, index)
 
 
+def variable_values(series, index: int) -> Column:
+    """Variable ``index`` of every day as an array."""
+    return F.transform(_col(series), lambda day: day_value(day, index))
+
+
 def variable_mean(series, index: int) -> Column:
     """Mean of the non-null values of variable ``index`` over all days; null if there is none.
 

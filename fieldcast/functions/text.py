@@ -31,10 +31,14 @@ def is_decimal(c) -> Column:
     return trim_space(c).rlike(DECIMAL_PATTERN)
 
 
+def parse_number(c) -> Column:
+    """Read trimmed text as a decimal number; null for null and other text."""
+    t = trim_space(c)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
 def parse_int(c) -> Column:
     """Read trimmed text as a decimal number and truncate toward zero (``'-1.0'`` gives -1).
 
     Null, non-numeric text and numbers outside the int range give null, never an error."""
-    t = trim_space(c)
-    number = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return number.try_cast("int")
+    return parse_number(c).try_cast("int")

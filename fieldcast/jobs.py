@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldcast.plans import explore, features, ingest, models, quality, tables, trials
+from fieldcast.plans import explore, features, forecast, history, ingest, models, quality, seasons, tables, trials
 from fieldcast.streaming import jobs as streams
 
 JOBS = {
@@ -30,12 +30,14 @@ JOBS = {
         features.supervised_frame, features.lag_lead_frame, features.supervised_frame_global,
         features.packed_sequences,
         models.daily_yield_model, models.training_loss_history, models.record_yield_prediction,
-        models.train_sequence_regressor, models.predict_with_fixed_weights, models.windowed_sequence_model,
+        models.train_sequence_regressor, models.windowed_sequence_model,
         models.train_and_score, models.all_feature_model, models.trait_yield_model, models.season_weather_model,
         models.scoring_record_yield_prediction, trials.check_relative_yield, trials.genotype_stability,
-        trials.environment_means, trials.weekly_weather_anomalies,
+        trials.environment_means, trials.weekly_weather_anomalies, trials.adjusted_genotype_yields,
+        trials.maturity_location_fit, history.record_history, seasons.fill_weather_gaps,
+        seasons.season_heat_and_drought, forecast.forecast_next_season,
         streams.stream_weather_ingest, streams.stream_trait_upsert, streams.stream_yield_upsert,
-        streams.stream_season_means, streams.stream_daily_table,
+        streams.stream_season_means, streams.stream_daily_table, streams.stream_yield_scoring,
     ]
 }
 

@@ -30,17 +30,23 @@ def apply_label_codes(df: DataFrame, col: str, codes: DataFrame, name: str) -> D
     return joined.withColumn(name, code.cast("int")).drop("_code_value", "_code")
 
 
-def fit_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per column: ``feature``, 1-based ``position``, ``min_value`` and ``max_value``
-    over its non-null values (both null when it has none), from one aggregation."""
-    wide = df.agg(*[F.min(F.col(c).cast("double")).alias(f"min__{i}") for i, c in enumerate(cols)],
-                  *[F.max(F.col(c).cast("double")).alias(f"max__{i}") for i, c in enumerate(cols)])
+def fit_extremes(df: DataFrame, extremes: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """One row per feature: ``feature``, 1-based ``position``, ``min_value`` and ``max_value``,
+    from the lowest and highest value that each row has of it, in one aggregation. Rows may be
+    whole series; both are null when no row has a value."""
+    wide = df.agg(*[F.min(lo.cast("double")).alias(f"min__{i}") for i, (lo, _) in enumerate(extremes.values())],
+                  *[F.max(hi.cast("double")).alias(f"max__{i}") for i, (_, hi) in enumerate(extremes.values())])
     cells = [F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"),
                       F.col(f"min__{i}").alias("min_value"), F.col(f"max__{i}").alias("max_value"))
-             for i, c in enumerate(cols)]
+             for i, c in enumerate(extremes)]
     return wide.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
 
 
+def fit_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The range of each column's non-null values, as :func:`fit_extremes` gives it."""
+    return fit_extremes(df, {c: (F.col(c), F.col(c)) for c in cols})
+
+
 def ranges_dict(ranges: DataFrame) -> dict[str, tuple[float | None, float | None]]:
     """Fitted ranges by feature name; one row per feature, so small by construction."""
     return {r["feature"]: (r["min_value"], r["max_value"]) for r in ranges.collect()}

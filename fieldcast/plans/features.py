@@ -13,16 +13,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldcast.functions.series import WEATHER_VARIABLES
+from fieldcast.functions.series import WEATHER_VARIABLES, variable_values
 from fieldcast.operators import frames as FR
 from fieldcast.operators.metrics import regression_metrics
 from fieldcast.operators.panel import broadcast_if_small
 from fieldcast.operators.positions import global_positions, shuffled_positions, split_by_count
-from fieldcast.operators.scaling import apply_label_codes, fit_label_codes, fit_ranges, ranges_dict, scale, unscale
+from fieldcast.operators.scaling import apply_label_codes, fit_extremes, fit_label_codes, ranges_dict, scale, unscale
 from fieldcast.plans import sql_parts as P
 from fieldcast.plans.common import traits_current, weather_valid, yields_current
 from fieldcast.plans.tables import (_TRAIN_DAILY_SQL, TRAINING_COLUMNS, _daily_with_attributes, labelled_records,
-                                    scoring_table)
+                                    scoring_records)
 from fieldcast.session import write_table
 from fieldcast.sources.tables import read_table
 from fieldcast.sources.weather import daily_rows
@@ -84,30 +84,35 @@ COUNT_SPLIT_SQL = (
 
 # ---------------------------------------------------------------- fitted features
 
+# The weather among the model features, and its places in a day of a series.
+_MODEL_WEATHER = {c: W.index(c) for c in MODEL_FEATURES if c in W}
+
+
 class DailyFeatures:
     """The daily model's features over one folder of raw tables.
 
-    Intermediate tables are written once under the session's shared folder, so the split,
-    the fitted encoder and ranges, and the scaled rows are computed once however many later
-    steps read them."""
+    Everything is worked out on records with their whole series: ranges come from each series'
+    extremes, and a day's features from the element before it, so daily rows appear only in the
+    result. Intermediate tables are written once under the session's shared folder. The encoder
+    and ranges are fitted on training-split records, unless those of a saved model are given."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                 state_codes: DataFrame | None = None, range_values: dict | None = None):
         self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
+        if state_codes is not None:
+            self.state_codes, self.range_values = state_codes, range_values
 
     @cached_property
     def split(self) -> DataFrame:
         return write_table(record_split(self.spark, self.data_dir), "record_split", self.output_dir)
 
-    @cached_property
+    @property
     def training(self) -> DataFrame:
-        """The labelled daily training table with each record's ``split`` and shuffle
-        ``position``, attached per record before the series is exploded, so no later step
-        joins the daily rows to the split."""
+        """The labelled daily training table with each record's ``split`` and shuffle ``position``."""
         recs = labelled_records(self.spark, self.data_dir).join(
             self.split.select("record_id", "split", "position"), "record_id")
         attrs = ["maturity_group", "state", "year", "cluster", "yield_value", "split", "position"]
-        daily = _daily_with_attributes(recs, attrs).select(*TRAINING_COLUMNS, "split", "position")
-        return write_table(daily, "training_rows", self.output_dir)
+        return _daily_with_attributes(recs, attrs).select(*TRAINING_COLUMNS, "split", "position")
 
     def train_records(self) -> DataFrame:
         return self.split.where(F.col("split") == "train").select("record_id")
@@ -121,59 +126,102 @@ class DailyFeatures:
     def with_state_code(self, df: DataFrame) -> DataFrame:
         return apply_label_codes(df, "state", self.state_codes, "state_code")
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """Training records with their split, label and model features; ``series`` holds the
+        model's weather variables alone."""
+        recs = labelled_records(self.spark, self.data_dir).join(
+            self.split.select("record_id", "split", "position"), "record_id")
+        return write_table(self.encoded(recs, ["split", "position", LABEL]), "model_records", self.output_dir)
+
+    def encoded(self, recs: DataFrame, keep=()) -> DataFrame:
+        """Records with a whole weather series and traits, reduced to the model's inputs."""
+        series = F.transform("series", lambda day: F.array(*[F.get(day, i) for i in _MODEL_WEATHER.values()]))
+        return self.with_state_code(recs).select(
+            "record_id", *keep, series.alias("series"), *[c for c in MODEL_FEATURES if c != "day" and c not in _MODEL_WEATHER])
+
     @cached_property
     def ranges(self) -> DataFrame:
-        rows = self.with_state_code(self.training.where(F.col("split") == "train"))
-        return write_table(fit_ranges(rows, SCALED), "feature_ranges", self.output_dir)
+        train = self.records.where(F.col("split") == "train")
+        extremes = {}
+        for c in SCALED:
+            if c == "day":
+                extremes[c] = F.lit(1), F.size("series")
+            elif c in _MODEL_WEATHER:
+                values = variable_values("series", list(_MODEL_WEATHER).index(c))
+                extremes[c] = F.array_min(values), F.array_max(values)
+            else:
+                extremes[c] = F.col(c), F.col(c)
+        return write_table(fit_extremes(train, extremes), "feature_ranges", self.output_dir)
 
     @cached_property
     def range_values(self) -> dict:
         return ranges_dict(self.ranges)
 
-    def scaled(self, df: DataFrame, cols=SCALED) -> DataFrame:
-        """``df`` with ``<feature>_scaled`` for each of ``cols``, using the fitted ranges."""
+    def _scaled_days(self, recs: DataFrame, keep, days) -> DataFrame:
+        """Records exploded to ``days`` of their series (an array of days), with the 1-based day
+        number as ``_day`` and ``<feature>_scaled`` for each model feature."""
+        static = [c for c in MODEL_FEATURES if c != "day" and c not in _MODEL_WEATHER]
         r = self.range_values
-        return df.select("*", *[scale(c, *r[c]).alias(f"{c}_scaled") for c in cols])
-
-    @cached_property
-    def scaled_rows(self) -> DataFrame:
-        """Scaled training rows with their split and shuffle position."""
-        rows = self.scaled(self.with_state_code(self.training))
-        return rows.select("record_id", "day", "split", "position", *[f"{c}_scaled" for c in SCALED])
+        rows = recs.select("record_id", *keep, *[scale(c, *r[c]).alias(f"{c}_scaled") for c in static],
+                           F.posexplode(days).alias("_pos", "_values"))
+        rows = rows.withColumn("_day", (F.col("_pos") + 1).cast("int"))
+        weather = [scale(F.get("_values", F.lit(i)), *r[c]).alias(f"{c}_scaled") for i, c in enumerate(_MODEL_WEATHER)]
+        return rows.select("*", *weather, scale("_day", *r["day"]).alias("day_scaled"))
 
     @property
     def scaled_training(self) -> DataFrame:
-        return self.scaled_rows.select("record_id", "day", *[f"{c}_scaled" for c in SCALED])
+        """Every daily training row's features and label, scaled."""
+        rows = self._scaled_days(self.records, [LABEL], F.col("series"))
+        label = scale(LABEL, *self.range_values[LABEL]).alias(f"{LABEL}_scaled")
+        return rows.select("record_id", F.col("_day").alias("day"), *[f"{c}_scaled" for c in MODEL_FEATURES], label)
 
-    def previous_day_features(self, scaled: DataFrame, extra=()) -> DataFrame:
+    def previous_day_features(self, recs: DataFrame, keep=()) -> DataFrame:
         """Rows of day ``d >= 2`` with ``features``, the scaled features of day ``d - 1`` of the
         same record as floats; rows with a null feature are dropped."""
-        w = Window.partitionBy("record_id").orderBy("day")
-        lagged = [F.lag(f"{c}_scaled", 1).over(w).alias(f"_prev_{c}") for c in MODEL_FEATURES]
-        framed = scaled.select("record_id", "day", *extra, *lagged)
-        prev = [F.col(f"_prev_{c}") for c in MODEL_FEATURES]
-        complete = F.greatest(*[p.isNull() for p in prev]) == F.lit(False)
-        return framed.where(complete).select(
-            "record_id", "day", *extra, F.array(*[p.cast("float") for p in prev]).alias("features"))
+        rows = self._scaled_days(recs, keep, F.slice("series", F.lit(1), F.size("series") - 1))
+        values = [F.col(f"{c}_scaled") for c in MODEL_FEATURES]
+        complete = F.greatest(*[v.isNull() for v in values]) == F.lit(False)
+        return rows.where(complete).select("record_id", (F.col("_day") + 1).alias("day"), *keep,
+                                           F.array(*[v.cast("float") for v in values]).alias("features"))
+
+    def labelled(self, recs: DataFrame) -> DataFrame:
+        """Records with a yield, and that scaled as ``label``."""
+        return recs.where(F.col(LABEL).isNotNull()).withColumn("label", scale(LABEL, *self.range_values[LABEL]).cast("float"))
 
     @cached_property
     def model_rows(self) -> DataFrame:
         """The written model input, with each row's shuffle position for batch order."""
-        rows = self.scaled_rows.withColumn("label", F.col("yield_value_scaled").cast("float"))
-        framed = self.previous_day_features(rows, extra=["split", "position", "label"])
-        out = framed.where(F.col("label").isNotNull()).select("record_id", "day", "split", "position", "features",
-                                                                "label")
-        return write_table(out, "model_input", self.output_dir)
+        rows = self.previous_day_features(self.labelled(self.records), ["split", "position", "label"])
+        return write_table(rows.select("record_id", "day", "split", "position", "features", "label"), "model_input", self.output_dir)
 
     @property
     def model_input(self) -> DataFrame:
         return self.model_rows.select("record_id", "day", "split", "features", "label")
 
+    def window_rows(self, days: int) -> DataFrame:
+        """The written input of a model that reads the ``days`` days before the predicted one:
+        ``features`` has one array of scaled features for each of them, none null."""
+        r = self.range_values
+        static = {c: scale(c, *r[c]).cast("float") for c in MODEL_FEATURES if c != "day" and c not in _MODEL_WEATHER}
+        weather = {c: i for i, c in enumerate(_MODEL_WEATHER)}
+
+        def vector(day, pos):
+            cells = {"day": scale(pos + 1, *r["day"]), **{c: scale(F.get(day, F.lit(i)), *r[c]) for c, i in weather.items()}}
+            return F.array(*[static[c] if c in static else cells[c].cast("float") for c in MODEL_FEATURES])
+
+        recs = self.labelled(self.records).select("record_id", "split", "position", "label", F.transform("series", vector).alias("_days"))
+        starts = F.when(F.size("_days") > days, F.sequence(F.lit(1), F.size("_days") - days)).otherwise(F.array().cast("array<int>"))
+        rows = recs.select("record_id", "split", "position", "label", "_days", F.explode(starts).alias("_start"))
+        rows = rows.select("record_id", (F.col("_start") + days).alias("day"), "split", "position",
+                           F.slice("_days", F.col("_start"), F.lit(days)).alias("features"), "label")
+        return write_table(rows.where(F.forall("features", lambda v: F.forall(v, lambda x: x.isNotNull()))), "window_model_input",
+                           self.output_dir)
+
     @cached_property
     def scoring_input(self) -> DataFrame:
-        rows = self.scaled(self.with_state_code(scoring_table(self.spark, self.data_dir)), MODEL_FEATURES)
-        out = self.previous_day_features(rows.select("record_id", "day", *[f"{c}_scaled" for c in MODEL_FEATURES]))
-        return write_table(out, "scoring_input", self.output_dir)
+        rows = self.previous_day_features(self.encoded(scoring_records(self.spark, self.data_dir)))
+        return write_table(rows, "scoring_input", self.output_dir)
 
 
 def state_label_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from fieldcast.plans.common import (both_datasets, clusters, daily_weather, trai
 from fieldcast.session import fresh_path, write_table
 from fieldcast.sources.csv_io import read_csv, write_csv
 from fieldcast.sources.tables import latest_rows, read_table
-from fieldcast.sources.weather import daily_rows
+from fieldcast.sources.weather import current_weather, daily_rows, landed_weather
 
 W = WEATHER_VARIABLES
 _W_SQL = ", ".join(W)
@@ -96,10 +96,10 @@ def _daily_with_attributes(records: DataFrame, attrs: list[str]) -> DataFrame:
     return daily.withColumn("month_day", C.month_day_label("day")).withColumn("day_of_year", C.day_of_year("day"))
 
 
-def training_days(records: DataFrame) -> DataFrame:
-    """Labelled records as one row per day with the training table's columns."""
-    attrs = ["maturity_group", "state", "year", "cluster", "yield_value"]
-    return _daily_with_attributes(records, attrs).select(*TRAINING_COLUMNS)
+def training_days(records: DataFrame, keep=()) -> DataFrame:
+    """Labelled records as one row per day with the training table's columns, and ``keep``."""
+    attrs = ["maturity_group", "state", "year", "cluster", "yield_value", *keep]
+    return _daily_with_attributes(records, attrs).select(*TRAINING_COLUMNS, *keep)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +133,16 @@ def prepare_training_table_wide(spark: SparkSession, data_dir: str, output_dir:
 PREPARE_TRAINING_TABLE_WIDE_SQL = f"WITH {_TRAIN_DAILY_SQL} SELECT {', '.join(WIDE_COLUMNS)} FROM td"
 
 
-def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unlabelled daily scoring table of test records, not written."""
+def scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid current series of test records with typed traits and cluster, one row per record."""
     recs = attach(weather_valid(spark, data_dir, "test").select("record_id", "series"),
                   traits_current(spark, data_dir, "test"))
-    recs = attach(recs, clusters(spark, data_dir), key="genotype_id")
+    return attach(recs, clusters(spark, data_dir), key="genotype_id")
+
+
+def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled daily scoring table of test records, not written."""
+    recs = scoring_records(spark, data_dir)
     attrs = ["maturity_group", "state", "year", "cluster"]
     return _daily_with_attributes(recs, attrs).select(*SCORING_COLUMNS)
 
@@ -166,18 +171,26 @@ ATTACH_YIELD_SQL = (f"WITH {P.labelled_cte()} SELECT record_id, maturity_group,
                     f"location, yield_value FROM ty")
 
 
+def first_records(spark: SparkSession, data_dir: str, n_rows: int = FIRST_ROWS) -> DataFrame:
+    """``record_id`` and ``start``, the number of daily rows before it, of the training records
+    that hold the first ``n_rows`` daily rows in record and day order.
+
+    ``start`` is a prefix sum of series lengths, computed without a single-partition window.
+    Every record has a day, so there are at most ``n_rows`` of them, which bounds a broadcast."""
+    lengths = weather_valid(spark, data_dir).select("record_id", "n_days")
+    starts, _ = global_prefix(lengths, ["record_id"], weight="n_days", name="start")
+    return starts.where(F.col("start") < F.lit(n_rows)).select("record_id", "start")
+
+
 def first_daily_rows(spark: SparkSession, data_dir: str, n_rows: int = FIRST_ROWS) -> DataFrame:
     """The first ``n_rows`` daily training rows in record and day order.
 
-    Each record's first global row number is a prefix sum of series lengths over records in
-    record order, computed without a single-partition window. Only records starting before
-    the cut are exploded, and the cut may end inside a record. The kept records number at
-    most ``n_rows``, which bounds the broadcast."""
-    landed = weather_valid(spark, data_dir)
-    starts, _ = global_prefix(landed.select("record_id", "n_days"), ["record_id"], weight="n_days", name="start")
-    kept = starts.where(F.col("start") < F.lit(n_rows)).select("record_id", "start")
-    daily = daily_rows(landed.join(F.broadcast(kept), "record_id").select("record_id", "start", "series"),
-                       ["record_id", "start"])
+    Deliveries of other records leave before the latest ones are picked, so their series are
+    never shuffled. The cut may end inside a record."""
+    kept = F.broadcast(first_records(spark, data_dir, n_rows))
+    raw = read_table(spark, data_dir, "weather_train").join(kept.drop("start"), "record_id", "left_semi")
+    landed = landed_weather(current_weather(raw)).join(kept, "record_id")
+    daily = daily_rows(landed, ["record_id", "start"])
     return daily.where(F.col("start") + F.col("day") - 1 < F.lit(n_rows)).select("record_id", "day", *W)
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.series import WEATHER_VARIABLES as W
 from fieldcast.functions.stats import varies
+from fieldcast.functions.text import parse_number
 from fieldcast.operators.panel import broadcast_if_small
+from fieldcast.operators.two_way import row_effects
 from fieldcast.plans import sql_parts as P
 from fieldcast.plans.common import traits_current
 from fieldcast.plans.explore import weekly_means, yielded_traits
+from fieldcast.sources.tables import read_table
 
 # Genotype number of the check variety grown across the trial network.
 CHECK_GENOTYPE = 2417
@@ -113,3 +116,44 @@ WEEKLY_WEATHER_ANOMALIES_SQL = (
     f"WHERE t.location IS NOT NULL), n AS (SELECT location, week, {', '.join(f'avg({c}) AS n_{c}' for c in _W)} "
     f"FROM j GROUP BY ALL) SELECT j.record_id, j.week, j.location, j.year, "
     f"{', '.join(f'j.{c} - n.n_{c} AS {c}_anomaly' for c in _W)} FROM j JOIN n USING (location, week)")
+
+
+def adjusted_genotype_yields(spark: SparkSession, data_dir: str, check_genotype: int = CHECK_GENOTYPE) -> DataFrame:
+    """Every genotype's yield as if all had been grown in the same environments.
+
+    Genotype and environment effects are fitted together; a genotype's adjusted yield is its
+    effect relative to the check variety's, plus the check's own mean yield. It is null for
+    genotypes that no chain of shared environments links to the check."""
+    recs = _environment_records(spark, data_dir)
+    effects = row_effects(recs, "genotype_id", ["location", "year"], "yield_value", check_genotype)
+    check_mean = recs.where(F.col("genotype_id") == check_genotype).agg(F.avg("yield_value")).first()[0]
+    return effects.select("genotype_id", "n_records", F.col("n_columns").alias("n_environments"),
+                          (F.col("effect") + F.lit(check_mean)).alias("adjusted_yield"))
+
+
+def maturity_location_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean yield of each maturity group in the latitude band of every station.
+
+    Yields are added up by station and group first. Band totals then go back to every station of
+    the band, also to those that never grew the group."""
+    stations = (read_table(spark, data_dir, "stations").where(F.col("latitude").between(-90, 90))
+                .select("location", F.floor("latitude").cast("int").alias("latitude_band")))
+    recs = yielded_traits(spark, data_dir).where(F.col("maturity_group").isNotNull())
+    grown = recs.groupBy(parse_number("location").alias("_number"), "maturity_group").agg(
+        F.count(F.lit(1)).alias("n_station_records"), F.sum("yield_value").alias("total"))
+    own = stations.join(grown, F.col("location").cast("double") == F.col("_number")).drop("_number")
+    bands = own.groupBy("latitude_band", "maturity_group").agg(
+        F.sum("n_station_records").alias("n_records"), (F.sum("total") / F.sum("n_station_records")).alias("mean_yield"))
+    out = stations.join(bands, "latitude_band").join(own.drop("latitude_band", "total"), ["location", "maturity_group"], "left")
+    return out.select("location", "latitude_band", "maturity_group", "n_records", "mean_yield",
+                      F.coalesce("n_station_records", F.lit(0)).cast("bigint").alias("n_station_records"))
+
+
+MATURITY_LOCATION_FIT_SQL = (
+    f"WITH {P.labelled_cte()}, s AS (SELECT location, CAST(floor(latitude) AS INTEGER) AS band FROM stations "
+    f"WHERE latitude BETWEEN -90 AND 90), r AS (SELECT s.location, band, maturity_group, yield_value FROM ty "
+    f"JOIN s ON CASE WHEN regexp_matches(ty.location, '{P.DECIMAL_RE}') THEN TRY_CAST(ty.location AS DOUBLE) END = s.location "
+    f"WHERE yield_value IS NOT NULL AND maturity_group IS NOT NULL), b AS (SELECT band, maturity_group, count(*) AS n_records, "
+    f"avg(yield_value) AS mean_yield FROM r GROUP BY ALL) SELECT s.location, s.band AS latitude_band, b.maturity_group, b.n_records, "
+    f"b.mean_yield, (SELECT count(*) FROM r WHERE r.location = s.location AND r.maturity_group = b.maturity_group) AS n_station_records "
+    f"FROM s JOIN b USING (band)")

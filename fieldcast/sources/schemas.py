@@ -1,4 +1,4 @@
-"""Declared schemas of the raw landed tables and the fixed genotype dimension."""
+"""Declared schemas of the raw landed tables and the fixed dimensions."""
 
 from __future__ import annotations
 
@@ -31,6 +31,12 @@ CLUSTER_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType()),
 ])
 
+STATION_SCHEMA = T.StructType([
+    T.StructField("location", T.LongType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 # Each landed table with its schema. Training and test sets are separate tables whose record
 # numbers overlap but name different records.
 TABLE_SCHEMAS = {
@@ -40,4 +46,5 @@ TABLE_SCHEMAS = {
     "traits_test": TRAITS_SCHEMA,
     "yield_train": YIELD_SCHEMA,
     "genotype_cluster": CLUSTER_SCHEMA,
+    "stations": STATION_SCHEMA,
 }

@@ -9,16 +9,21 @@ the size of any micro-batch do not change the result, and no batch rewrites earl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.functions.series import WEATHER_VARIABLES
+from fieldcast.model.linear import LinearModel
 from fieldcast.plans.common import clusters
 from fieldcast.plans.explore import SEASON_MEANS_SQL
 from fieldcast.plans.ingest import (INGEST_TRAITS_SQL, INGEST_WEATHER_SERIES_SQL, INGEST_YIELDS_SQL,
                                     LANDED_WEATHER_COLUMNS, WEATHER_REJECT_COLUMNS)
-from fieldcast.plans.tables import PREPARE_TRAINING_TABLE_SQL, label_records, training_days
+from fieldcast.plans.forecast import fit_record_model
+from fieldcast.plans.tables import PREPARE_TRAINING_TABLE_SQL, TRAINING_COLUMNS, label_records, training_days
 from fieldcast.session import fresh_path, write_table
 from fieldcast.sources.schemas import TABLE_SCHEMAS
 from fieldcast.sources.tables import DATASET_TABLES, latest_rows, table_path
@@ -37,13 +42,22 @@ STREAM_SEASON_MEANS_SQL = SEASON_MEANS_SQL
 STREAM_DAILY_TABLE_SQL = PREPARE_TRAINING_TABLE_SQL
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The storage that a path lies on, and the path, as Spark sees them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stream location of a landed table: its folder, or the single file through an
     exact-match pattern, since file streams read folders."""
     path = table_path(data_dir, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     head, _, tail = path.rpartition("/")
@@ -119,20 +133,88 @@ def stream_season_means(spark: SparkSession, data_dir: str, root: str | None = N
     return current_season(land_stream(season_deliveries(stream), root or fresh_path(spark, "season_stream"), "season"))
 
 
+# Partitions of the daily table. A changed record has its own partition rebuilt and no other, so
+# a larger table wants more of them. A table keeps the number it was begun with.
+DAILY_BUCKETS = 64
+
+
+def _rebuild_changed(path: str, weather: DataFrame, traits: DataFrame, yields: DataFrame, dims: DataFrame, buckets: int) -> DataFrame:
+    """Bring the daily table at ``path`` up to date with all landed deliveries and return it.
+
+    The table remembers from which deliveries each record was built. Records for which these are
+    no longer the current ones are found by delivery times alone, and the partitions they lie in
+    are written anew. So a run that was cut off anywhere is made good by the next one."""
+    spark = weather.sparkSession
+    bucket = F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")
+
+    def times(log: DataFrame, name: str, *rest) -> DataFrame:
+        return latest_rows(log.select("record_id", "loaded_at", *rest)).withColumnRenamed("loaded_at", name)
+
+    now = (times(weather, "weather_at", "reason").where(F.col("reason").isNull())
+           .join(times(traits, "traits_at"), "record_id", "left").join(times(yields, "yield_at"), "record_id", "left")
+           .select("record_id", F.struct("weather_at", "traits_at", "yield_at").alias("built_from")))
+    changed = now
+    if _exists(spark, path):
+        before = spark.read.parquet(path).where("day = 1").select("record_id", F.col("built_from").alias("before"))
+        changed = now.join(before, "record_id", "full").where(~F.col("built_from").eqNullSafe(F.col("before")))
+    touched = [r[0] for r in changed.select(bucket.alias("bucket")).distinct().collect()]  # at most ``buckets``
+    if touched:
+        weather, traits, yields = (latest_rows(log.where(bucket.isin(touched))) for log in (weather, traits, yields))
+        recs = label_records(landed_weather(weather), traits, yields, dims).join(now, "record_id")
+        days = training_days(recs, ["built_from"]).withColumn("bucket", bucket)
+        # A row without a record holds the place of a partition whose last record is gone.
+        holders = spark.createDataFrame([(b,) for b in touched], "bucket int")
+        (days.unionByName(holders, allowMissingColumns=True).repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path).where(F.col("record_id").isNotNull())
+
+
 def stream_daily_table(spark: SparkSession, data_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, paths: dict | None = None,
+                       buckets: int = DAILY_BUCKETS) -> DataFrame:
     """The labelled daily training table of all weather, trait and yield deliveries so far.
 
-    The three inputs land independently, in any order. The table is then written afresh from
-    each record's current deliveries, so no stale or doubled day can remain."""
+    The three inputs land independently, in any order. Then the days of records with a new
+    current delivery are rebuilt, so no stale or doubled day remains."""
     root = root or fresh_path(spark, "daily_stream")
 
-    def current(name, reduced, table):
-        stream = _one_stream(spark, data_dir, name, max_files_per_trigger, paths)
-        return latest_rows(land_stream(reduced(stream), root, table))
-
-    weather = landed_weather(current("weather_train", checked_weather, "weather"))
-    traits = current("traits_train", typed_traits, "traits")
-    yields = current("yield_train", yield_deliveries, "yield")
-    days = training_days(label_records(weather, traits, yields, clusters(spark, data_dir)))
-    return write_table(days, "daily", root)
+    def landed(name, reduced, table):
+        return land_stream(reduced(_one_stream(spark, data_dir, name, max_files_per_trigger, paths)), root, table)
+
+    table = _rebuild_changed(f"{root}/daily_{buckets}", landed("weather_train", checked_weather, "weather"),
+                             landed("traits_train", typed_traits, "traits"), landed("yield_train", yield_deliveries, "yield"),
+                             clusters(spark, data_dir), buckets)
+    return table.select(*TRAINING_COLUMNS)
+
+
+def stream_yield_scoring(spark: SparkSession, data_dir: str, model_folder: str | None = None, root: str | None = None,
+                         max_files_per_trigger: int | None = None, paths: dict | None = None) -> DataFrame:
+    """A yield for every scoring record that has arrived with both weather and traits, by a saved
+    model; ``inputs_at`` is when the later of the two was delivered.
+
+    Without ``model_folder`` a model is fitted on the training tables and saved under ``root``
+    before the streams first start; restarts load it. Deliveries land reduced to the model's inputs. A later one replaces a record's
+    prediction; malformed weather counts as missing. The predictions are written as a table."""
+    root = root or fresh_path(spark, "yield_scoring")
+    if model_folder is None:
+        model_folder = f"{root}/model"
+        if not _exists(spark, f"{model_folder}/_SUCCESS"):
+            fit_record_model(spark, data_dir, model_folder)
+    model = LinearModel.load(spark, model_folder)
+    weather = season_deliveries(_one_stream(spark, data_dir, "weather_test", max_files_per_trigger, paths))
+    means = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in WEATHER_VARIABLES]
+    weather = latest_rows(land_stream(weather.select("record_id", "loaded_at", *means), root, "weather"))
+    traits = typed_traits(_one_stream(spark, data_dir, "traits_test", max_files_per_trigger, paths))
+    traits = latest_rows(land_stream(traits, root, "traits"))
+    recs = weather.withColumnRenamed("loaded_at", "weather_at").join(traits, "record_id")
+    recs = recs.join(clusters(spark, data_dir), "genotype_id", "left").withColumn("inputs_at", F.greatest("weather_at", "loaded_at"))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column("record_id"), batch.column("inputs_at"), pa.array(model.predict(batch))],
+                                                 names=["record_id", "inputs_at", "prediction"])
+
+    scored = model.inputs.select(recs, "record_id", "inputs_at").mapInArrow(
+        predict, "record_id bigint, inputs_at timestamp_ntz, prediction double")
+    return write_table(scored, "predictions", root)

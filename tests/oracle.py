@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ["weather_train", "weather_test", "traits_train", "traits_test", "yield_train", "genotype_cluster"]
+RAW_TABLES = ["weather_train", "weather_test", "traits_train", "traits_test", "yield_train", "genotype_cluster",
+              "stations"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
