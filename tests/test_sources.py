@@ -36,7 +36,8 @@ def test_matrix_and_vector_round_trip(spark):
 def test_csv_keeps_quotes_blanks_and_nulls(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("s", T.StringType()),
                            T.StructField("y", T.DoubleType())])
-    rows = [(1, '"AR"', 1.5), (2, '"GA" ', None), (3, None, 0.1), (4, "", 2.0), (5, 'a,"b"\nc', 3.0)]
+    rows = [(1, '"AR"', 1.5), (2, '"GA" ', None), (3, None, 0.1), (4, "", 2.0), (5, 'a,"b"\nc', 3.0),
+            (6, "\\N", None), (7, "\\\\N", 1.0), (8, "\\Nx", 1.0)]
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     write_csv(spark.createDataFrame(rows, schema).repartition(3), path)
     back = sorted(tuple(r) for r in read_csv(spark, path, schema).collect())

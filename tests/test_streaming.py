@@ -107,3 +107,62 @@ def test_files_arriving_one_per_batch(spark):
                                    paths={"traits_train": src, "traits_test": empty})
     rows = {r["record_id"]: (r["maturity_group"], r["genotype_id"], r["state"]) for r in got.collect()}
     assert rows == {1: (3, 7, "AR"), 2: (None, None, "IA")}
+
+
+def _files(root, buckets):
+    """The data files of the daily table by partition."""
+    table = os.path.join(root, f"daily_{buckets}")
+    return {p: sorted(f for f in os.listdir(os.path.join(table, p)) if f.endswith(".parquet"))
+            for p in os.listdir(table) if p.startswith("bucket=")}
+
+
+def test_daily_table_rebuilds_only_partitions_with_news(spark):
+    srcs = {n: tempfile.mkdtemp(prefix=f"{n}-") for n in ("weather_train", "traits_train", "yield_train")}
+    root, buckets = os.path.join(tempfile.mkdtemp(prefix="d-target-"), "t"), 8
+    dims = tempfile.mkdtemp(prefix="dims-")
+    spark.createDataFrame([(7, 3)], "genotype_id int, cluster int").write.parquet(os.path.join(dims, "genotype_cluster.parquet"))
+
+    def run():
+        days = jobs.stream_daily_table(spark, dims, root=root, paths=srcs, buckets=buckets)
+        return {(r["record_id"], r["day"]): (r["ap"], r["yield_value"]) for r in days.collect()}, _files(root, buckets)
+
+    _write(spark, [(i, [[1.0] * 7] * 2, T[0]) for i in range(20)], WEATHER_SCHEMA, srcs["weather_train"], "a")
+    _write(spark, [(i, "1.0", "7.0", "AR", "2010", "3", T[0]) for i in range(20)], TRAITS_SCHEMA, srcs["traits_train"], "a")
+    _write(spark, [(i, 40.0, T[0]) for i in range(20)], YIELD_SCHEMA, srcs["yield_train"], "a")
+    rows, before = run()
+    assert len(rows) == 40 and set(rows.values()) == {(1.0, 40.0)}
+    again, same = run()
+    assert again == rows and same == before
+    # One yield is corrected, and an older delivery changes nothing.
+    _write(spark, [(5, 55.0, T[2])], YIELD_SCHEMA, srcs["yield_train"], "b")
+    _write(spark, [(6, 99.0, T[0] - dt.timedelta(days=1))], YIELD_SCHEMA, srcs["yield_train"], "c")
+    rows, after = run()
+    assert rows[5, 1] == rows[5, 2] == (1.0, 55.0) and rows[6, 1] == (1.0, 40.0) and len(rows) == 40
+    assert sum(after[p] != before[p] for p in before) == 1
+    # Records whose current weather is malformed leave the table, even the last ones of a partition.
+    _write(spark, [(i, [[1.0] * 6], T[3]) for i in range(1, 20)], WEATHER_SCHEMA, srcs["weather_train"], "d")
+    assert {k[0] for k in run()[0]} == {0}
+
+
+def test_scoring_stream_follows_deliveries_and_never_refits(spark, small_dir, monkeypatch):
+    srcs = {n: tempfile.mkdtemp(prefix=f"{n}-") for n in ("weather_test", "traits_test")}
+    root = os.path.join(tempfile.mkdtemp(prefix="s-target-"), "t")
+
+    def run():
+        rows = jobs.stream_yield_scoring(spark, small_dir, root=root, paths=srcs).collect()
+        assert len({r["record_id"] for r in rows}) == len(rows)
+        return {r["record_id"]: (r["inputs_at"], r["prediction"]) for r in rows}
+
+    good, warm = [[400.0, 3.0, 70.0, 400.0, 28.0, 15.0, 21.0]] * 9, [[400.0, 3.0, 40.0, 400.0, 38.0, 25.0, 31.0]] * 9
+    _write(spark, [(1, good, T[0]), (2, good, T[1]), (3, None, T[0]), (4, good, T[0])], WEATHER_SCHEMA, srcs["weather_test"], "a")
+    _write(spark, [(i, "3.0", "7.0", "AR", "2010", "3", T[0]) for i in (1, 2)] + [(3, None, "x", "??", "y", None, T[2])],
+           TRAITS_SCHEMA, srcs["traits_test"], "a")
+    first = run()
+    assert first.keys() == {1, 2, 3} and first[1][1] == first[2][1]
+    assert (first[1][0], first[2][0], first[3][0]) == (T[0], T[1], T[2])
+    monkeypatch.setattr(jobs, "fit_record_model", None)
+    _write(spark, [(1, warm, T[3])], WEATHER_SCHEMA, srcs["weather_test"], "b")
+    _write(spark, [(4, "3.0", "7.0", "AR", "2010", "3", T[0])], TRAITS_SCHEMA, srcs["traits_test"], "b")
+    second = run()
+    assert second.keys() == {1, 2, 3, 4} and second[4][1] == second[2][1] == first[2][1]
+    assert second[1][0] == T[3] and second[1][1] != first[1][1]
