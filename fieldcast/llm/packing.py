@@ -3,8 +3,9 @@
 How many pieces there are of each length says all that matters, and there are at most as many
 lengths as a sequence has tokens. The configuration linear program over that histogram asks
 how often to use each way of filling a sequence. Multiplicative weights give every length a
-price, a knapsack finds the way of filling that is worth most at these prices, and the
-solution is rounded to whole sequences. Only the histogram reaches the driver; each piece then
+price, a knapsack finds the way of filling that is worth most at these prices, and the average
+of all rounds solves the program. It is rounded down to whole sequences; what that leaves is
+filled by the same prices, as long as pieces last. Only the histogram reaches the driver; each piece then
 finds its place from its length and its number among the pieces of that length."""
 
 from __future__ import annotations
@@ -52,22 +53,35 @@ def fillings(choice: np.ndarray, firsts: np.ndarray, capacity: int) -> np.ndarra
     return np.stack(columns, axis=1)
 
 
-def length_prices(counts: np.ndarray, capacity: int) -> np.ndarray:
-    """Prices of the lengths from the fractional program: lengths that the configurations so
-    far cover less than others become dearer."""
-    lengths = np.flatnonzero(counts)
-    covered = np.zeros(capacity + 1)
+def fractional_solution(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The prices of the lengths at the end, and the program's solution: ways of filling a
+    sequence, as rows of lengths ended by zeros, and how often to use each, a fraction.
+
+    Every round fills sequences at the prices so far, and lengths that are covered less than
+    others become dearer. No length is used more often than ``counts`` says."""
+    lengths, place = np.flatnonzero(counts), np.arange(capacity + 1)
+    covered, total = np.zeros(capacity + 1), (counts * place).sum()
     prices = np.full(capacity + 1, -np.inf)
     prices[lengths] = lengths
+    found, often = [], []
     for number in range(1, ROUNDS + 1):
         used = fillings(knapsack(prices, capacity), lengths, capacity)
-        times = np.repeat(counts[lengths, None], used.shape[1], axis=1).astype(float)
-        cover = np.bincount(used.ravel(), times.ravel(), capacity + 1)
+        cover = np.bincount(used.ravel(), np.repeat(counts[lengths].astype(float), used.shape[1]), capacity + 1)
         cover[0] = 0
-        covered += cover * ((counts * np.arange(capacity + 1)).sum() / (cover * np.arange(capacity + 1)).sum())
+        scale = total / (cover * place).sum()
+        covered += cover * scale
+        found.append(used)
+        often.append(counts[lengths] * scale)
         share = covered[lengths] / counts[lengths] / number
         prices[lengths] = lengths * np.exp(RATE * np.clip(1 - share, -1, 1) / np.sqrt(number))
-    return prices
+    # Ways that hold the same lengths in any order are one; each is known by the sum of its lengths' random numbers.
+    number_of = np.random.default_rng(capacity).integers(1, 1 << 63, capacity + 1)
+    number_of[0] = 0
+    _, first, same = np.unique(np.concatenate([number_of[used].sum(axis=1) for used in found]), return_index=True, return_inverse=True)
+    share = np.where(counts > 0, covered / np.maximum(counts, 1), 0)  # of all rounds together
+    excess = np.concatenate([share[used].max(axis=1) for used in found])[first]
+    ways = [way for used in found for way in used]
+    return prices, [ways[i] for i in first], np.bincount(same, np.concatenate(often)) / excess
 
 
 def configurations(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
@@ -76,7 +90,17 @@ def configurations(counts: np.ndarray, capacity: int) -> list[tuple[int, list[in
     left = counts.astype(np.int64).copy()
     left[0] = 0
     out: list[tuple[int, list[int]]] = []
-    prices = length_prices(left, capacity) if left.any() else left
+    if not left.any():
+        return out
+    prices, ways, often = fractional_solution(left, capacity)
+    for way, times in zip(ways, np.floor(often + 1e-9).astype(np.int64).tolist()):
+        if not times:
+            continue
+        filling = way[way > 0]
+        times = min(times, int((left[filling] // np.bincount(filling)[filling]).min()))
+        if times and filling.sum() == capacity:  # one with room to spare may do better later
+            np.subtract.at(left, filling, times)
+            out.append((times, sorted(filling.tolist(), reverse=True)))
     while left.any():
         available = np.where(left > 0, prices, -np.inf)
         choice = knapsack(available, capacity)
