@@ -23,8 +23,9 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Words of a block in the shift table.
 BLOCK_WORDS = 3
 
-#: Bytes of benchmark text searched for in one pass. A larger benchmark takes several passes.
-PASS_BYTES = 32 << 20
+#: Bytes of benchmark text searched for in one pass. A larger benchmark takes several passes. The
+#: tables of a pass take about a hundred times as much memory in every worker.
+PASS_BYTES = 2 << 20
 
 
 def words_of(text: bytes | None) -> tuple[bytes, ...]:

@@ -18,12 +18,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldcast.llm.batches import map_batches, read_table, utf8
+from fieldcast.llm.batches import map_batches, open_storage, read_table, utf8
 from fieldcast.llm.tokens import text_encoder
 from fieldcast.session import fresh_path
 
@@ -34,11 +33,6 @@ INDEX = ("doc_id bigint, part int, before bigint, n_tokens bigint, file string,
 SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 1000, 64 << 10
 
 
-def _open(path: str):
-    """The file system of a path or URI, and the path in it."""
-    return pa.fs.FileSystem.from_uri(path)
-
-
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
     """A Zstandard dictionary of serialised id arrays; of too few to train on, their bytes."""
     import zstandard
@@ -61,7 +55,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     samples = [encoder.encode(bytes(text)) + end for text, in sample.collect()]
     dictionary = train_dictionary(samples)
     digest = hashlib.sha256(dictionary).hexdigest()
-    fs, root = _open(folder)
+    fs, root = open_storage(folder)
     fs.create_dir(root)
     with fs.open_output_stream(f"{root}/dictionary.zdict") as f:
         f.write(dictionary)
@@ -73,7 +67,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
         encoder = text_encoder(tokenizer_file)
         part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         position = before = 0
-        out, f = _open(folder)[0], None
+        out, f = open_storage(folder)[0], None
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -111,7 +105,7 @@ def read_ids(index: DataFrame, folder: str) -> DataFrame:
     def make():
         import zstandard
 
-        fs, root = _open(folder)
+        fs, root = open_storage(folder)
         with fs.open_input_stream(f"{root}/dictionary.zdict") as f:
             dictionary = f.read()
         digest = hashlib.sha256(dictionary).hexdigest()

@@ -14,11 +14,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm.batches import map_batches, read_table, utf8
+from fieldcast.llm.batches import open_storage, read_table, utf8
 from fieldcast.llm.token_store import train_dictionary
 from fieldcast.session import fresh_path
 
@@ -133,14 +132,14 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     succeeded are returned."""
     sample = pages.select(F.substring(utf8("html"), 1, 1 << 16)).limit(SAMPLE_PAGES)  # for the dictionary alone
     dictionary = train_dictionary([record_bytes(0, "", bytes(html), None) for html, in sample.collect()])
-    fs, root = pa.fs.FileSystem.from_uri(folder)
+    fs, root = open_storage(folder)
     fs.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
-        out, f, written, names = pa.fs.FileSystem.from_uri(folder)[0], None, 0, []
+        out, f, written, names = open_storage(folder)[0], None, 0, []
         for batch in batches:
             for row in batch.to_pylist():
                 if f is None:
@@ -176,7 +175,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                fs, name = pa.fs.FileSystem.from_uri(path)
+                fs, name = open_storage(path)
                 rows, size = [], 0
                 with fs.open_input_stream(name, compression=None) as stream:
                     for headers, block in read_archive(stream):
