@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from fieldcast.plans import explore, features, forecast, history, ingest, models, quality, seasons, tables, trials
+from fieldcast.plans import (drift, explore, features, forecast, history, ingest, models, quality, seasons, tables,
+                             trials)
 from fieldcast.streaming import jobs as streams
 
 JOBS = {
@@ -35,7 +36,8 @@ JOBS = {
         models.scoring_record_yield_prediction, trials.check_relative_yield, trials.genotype_stability,
         trials.environment_means, trials.weekly_weather_anomalies, trials.adjusted_genotype_yields,
         trials.maturity_location_fit, history.record_history, seasons.fill_weather_gaps,
-        seasons.season_heat_and_drought, forecast.forecast_next_season,
+        seasons.season_heat_and_drought, forecast.forecast_next_season, forecast.in_season_forecast,
+        forecast.yield_ranges, drift.scoring_drift,
         streams.stream_weather_ingest, streams.stream_trait_upsert, streams.stream_yield_upsert,
         streams.stream_season_means, streams.stream_daily_table, streams.stream_yield_scoring,
     ]

@@ -80,10 +80,10 @@ def split_by_count(positioned: DataFrame, n_train: int, position: str = "positio
         "split", F.when(F.col(position) < F.lit(n_train), F.lit("train")).otherwise(F.lit("validation")))
 
 
-def global_prefix(df: DataFrame, order, weight: str, name: str = "start",
-                  num_partitions: int | None = None) -> tuple[DataFrame, int]:
+def global_prefix(df: DataFrame, order, weight: str, name: str = "start", num_partitions: int | None = None,
+                  kind: str = "bigint") -> tuple[DataFrame, int | float]:
     """``df`` with ``name``: the sum of ``weight`` over all rows before it in ``order``, and
-    the grand total.
+    the grand total, both of the number type ``kind``.
 
     Rows are range-partitioned by the order, running sums are taken inside each range, and
     per-range totals (one row per partition) supply the offsets."""
@@ -91,15 +91,15 @@ def global_prefix(df: DataFrame, order, weight: str, name: str = "start",
     work_dir(df.sparkSession)
     ranged = _range_partitioned(df, order, num_partitions).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast("bigint")
+    local = F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast(kind)
     ranged = ranged.withColumn("_local", local).checkpoint(eager=True)
-    totals = ranged.groupBy("_part").agg(F.sum(weight).cast("bigint").alias("_n")).collect()
+    totals = ranged.groupBy("_part").agg(F.sum(weight).cast(kind).alias("_n")).collect()
     totals = sorted((r["_part"], r["_n"]) for r in totals)
-    offsets, acc = [], 0
+    offsets, acc = [], 0.0 if kind == "double" else 0
     for part, n in totals:
         offsets.append((part, acc))
         acc += n
-    offset_df = df.sparkSession.createDataFrame(offsets, "_part int, _offset bigint")
+    offset_df = df.sparkSession.createDataFrame(offsets, f"_part int, _offset {kind}")
     out = (ranged.join(F.broadcast(offset_df), "_part")
            .withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset"))
-    return out, int(acc)
+    return out, acc

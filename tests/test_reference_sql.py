@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from fieldcast.plans import explore, features, history, ingest, quality, seasons, tables, trials
+from fieldcast.plans import drift, explore, features, history, ingest, quality, seasons, tables, trials
 from fieldcast.streaming import jobs as streams
 from tests.oracle import compare, duck_connection
 
-MODULES = [explore, ingest, quality, tables, features, trials, history, seasons,
+MODULES = [explore, ingest, quality, tables, features, trials, history, seasons, drift,
            streams]
 
 
