@@ -18,6 +18,11 @@ def folder(test_data_dir):
     return os.path.join(test_data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def large_folder(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.1")
+
+
 def checked(spark, folder, preds, keys, bar):
     """Asserts unique keys and finite predictions; returns the records predicted."""
     assert preds.count() == preds.select(*keys).distinct().count() > 0
@@ -31,17 +36,17 @@ def checked(spark, folder, preds, keys, bar):
     return records
 
 
-def test_trait_model_validates_on_records_after_the_split(spark, folder):
-    preds = models.trait_yield_model(spark, folder, n_train=200)
+def test_trait_model_validates_on_records_after_the_split(spark, large_folder):
+    preds = models.trait_yield_model(spark, large_folder, n_train=2400)
     assert preds.columns == ["record_id", "yield_value", "prediction"]
-    records = checked(spark, folder, preds, ["record_id"], 1.1)
-    assert 50 < records.count() <= 120
+    records = checked(spark, large_folder, preds, ["record_id"], 1.0)
+    assert 400 < records.count() <= 700
 
 
-def test_season_model_validates_on_records_after_the_split(spark, folder):
-    preds = models.season_weather_model(spark, folder, n_train=200)
-    records = checked(spark, folder, preds, ["record_id"], 1.1)
-    assert 30 < records.count() <= 120
+def test_season_model_validates_on_records_after_the_split(spark, large_folder):
+    preds = models.season_weather_model(spark, large_folder, n_train=2000)
+    records = checked(spark, large_folder, preds, ["record_id"], 1.0)
+    assert 400 < records.count() <= 1000
 
 
 def test_all_feature_model_reads_the_first_rows_only(spark, folder):
