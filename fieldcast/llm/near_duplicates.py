@@ -41,7 +41,9 @@ SMALL_NODE = 40
 
 #: Differing bits, of 128, up to which signatures are taken for similar. Documents at the least
 #: similarity differ in 22 on average, with a standard deviation of 4.3; unrelated ones in 64.
-SIGNATURE_BITS = 40
+#: Sets of fewer shingles than ``SIGNED`` are too small for their bits to be that regular, and
+#: are always compared in full.
+SIGNATURE_BITS, SIGNED = 44, 24
 
 #: Rounds that confirm each document's closest pair alone, before all that is left.
 CLOSEST_ROUNDS = 2
@@ -53,7 +55,7 @@ _rng = np.random.default_rng(75)
 _MULTIPLIERS = _rng.integers(1, 2**62, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SKETCH = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sign_a bigint, sign_b bigint, "
-          "chosen array<bigint>")
+          "chosen array<int>")
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS):
@@ -100,7 +102,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                     chosen = np.resize(ranks[:, :BRANCHES], (len(ranks), BRANCHES)) if len(own) >= BRANCHES else \
                         np.repeat(ranks, BRANCHES, axis=1)
                     ints = np.array([own.sum(), other.sum(), _signature(own), _signature(other)], np.uint64)
-                    rows.append((len(own), *ints.view(np.int64).tolist(), chosen.ravel().view(np.int64)))
+                    rows.append((len(own), *ints.view(np.int64).tolist(), chosen.ravel().astype(np.uint32).view(np.int32)))
             n, set_a, set_b, sign_a, sign_b, chosen = zip(*rows)
             return {"doc_id": batch.column("doc_id"), "n_shingles": n, "set_a": set_a, "set_b": set_b,
                     "sign_a": sign_a, "sign_b": sign_b, "chosen": chosen}
@@ -115,53 +117,51 @@ def _distance(x: str, y: str) -> F.Column:
     return F.expr(f"bit_count({x}.sign_a ^ {y}.sign_a) + bit_count({x}.sign_b ^ {y}.sign_b)")
 
 
-def _alike(x: str, y: str) -> F.Column:
-    return _distance(x, y) <= SIGNATURE_BITS
+def _alike(x: str, y: str, similarity: int) -> F.Column:
+    """Whether two sets can be similar, by their sizes and signatures."""
+    small, large = f"least({x}.n_shingles, {y}.n_shingles)", f"greatest({x}.n_shingles, {y}.n_shingles)"
+    return F.expr(f"100L * {small} >= {similarity}L * {large}") & ((_distance(x, y) <= SIGNATURE_BITS) | F.expr(f"{small} < {SIGNED}"))
 
 
 def _leaders(rows: DataFrame) -> DataFrame:
-    """Each node's document whose signature is closest to what most of the node's have.
-
-    A sum over the lower half of a 64-bit number counts two bits at once, 32 places apart."""
-    places = [(sign, place) for sign in ("sign_a", "sign_b") for place in range(32)]
-    counted = rows.groupBy("node").agg(F.count("*").alias("n"), *[
-        F.sum(F.expr(f"shiftrightunsigned({sign}, {place}) & 4294967297L")).alias(f"{sign}_{place}")
-        for sign, place in places])
-
-    def majority(sign: str) -> F.Column:
-        bits = [f"if(2 * ({half}) > n, shiftleft(1L, {place + shift}), 0L)" for place in range(32)
-                for half, shift in ((f"{sign}_{place} & 4294967295L", 0), (f"shiftrightunsigned({sign}_{place}, 32)", 32))]
-        return F.expr(" | ".join(bits)).alias(sign)
-
-    middle = counted.select("node", F.struct(majority("sign_a"), majority("sign_b")).alias("middle"))
-    near = F.struct(_distance("x", "middle").alias("distance"), "x.doc_id", "x.sign_a", "x.sign_b")
-    return rows.alias("x").join(middle, "node").groupBy("node").agg(F.min(near).alias("leader"))
+    """One document of each node that is like many others there: the first of those that share
+    the node's most frequent slice of a signature."""
+    own = F.struct("doc_id", "n_shingles", "sign_a", "sign_b")
+    slices = rows.groupBy("node", F.expr("sign_a & 65535").alias("slice")).agg(F.count("*").alias("n"), F.min(own).alias("leader"))
+    return slices.groupBy("node").agg(F.max_by("leader", F.struct("n", -F.col("slice"))).alias("leader"))
 
 
 def _branches(rows: DataFrame, depth: int) -> DataFrame:
     """Every row once for each branch that its document takes at this depth."""
-    return rows.withColumn("branch", F.explode(F.array_distinct(F.slice(
-        "chosen", (F.col("tree") * DEPTH + depth) * BRANCHES + 1, BRANCHES)))).withColumn(
-        "node", F.xxhash64("node", "branch")).drop("branch")
+    branches = F.explode(F.array_distinct(F.slice("chosen", depth * BRANCHES + 1, BRANCHES)))
+    return rows.withColumn("branch", branches).withColumn("node", F.xxhash64("node", "branch")).drop("branch")
+
 
+def candidate_pairs(classes: DataFrame, similarity: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` that meet in a node and may be similar, and the rows (node, doc_id,
+    n_shingles, sign_a, sign_b) of nodes that stayed large to the end.
 
-def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` that meet in a node and have similar signatures, and the rows
-    (node, doc_id, sign_a, sign_b) of nodes that stayed large to the end."""
-    trees = F.explode(F.array(*[F.lit(t) for t in range(TREES)]))
-    rows = classes.select("doc_id", "sign_a", "sign_b", "chosen", trees.alias("tree")).withColumn("node", F.xxhash64("tree"))
+    Large nodes are few, as each holds many documents. Their leaders go to the documents wherever
+    these lie, so no task has to take in a whole node."""
+    trees = F.array(*[F.struct(F.xxhash64(F.lit(t)).alias("node"), F.slice("chosen", t * DEPTH * BRANCHES + 1, DEPTH * BRANCHES).alias("chosen"))
+                      for t in range(TREES)])
+    rows = classes.select("doc_id", "n_shingles", "sign_a", "sign_b", F.inline(trees))
     found = []
     for depth in range(DEPTH):
-        rows = _branches(rows, depth)
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        rows = write_table(rows.join(nodes, "node"), "nodes")
-        small = rows.where(F.col("n") <= SMALL_NODE).select("node", "doc_id", "sign_a", "sign_b")
-        met = small.alias("x").join(small.alias("y"), F.expr("x.node = y.node and x.doc_id < y.doc_id") & _alike("x", "y"))
-        found.append(met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), _distance("x", "y").alias("distance")))
-        rows = rows.where(F.col("n") > SMALL_NODE).drop("n")
-        led = rows.alias("x").join(_leaders(rows), "node").where(F.expr("x.doc_id != leader.doc_id") & _alike("x", "leader"))
-        found.append(led.select(F.least("x.doc_id", "leader.doc_id").alias("a"), F.greatest("x.doc_id", "leader.doc_id").alias("b"),
-                                _distance("x", "leader").alias("distance")))
+        rows = write_table(_branches(rows, depth), "nodes")
+        sizes = write_table(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
+        large = write_table(sizes.where(F.col("n") > SMALL_NODE).select("node"), "large-nodes")
+        shared = write_table(sizes.where(F.col("n") <= SMALL_NODE).select("node"), "small-nodes")
+        small = rows.join(shared, "node", "left_semi").select("node", "doc_id", "n_shingles", "sign_a", "sign_b")
+        met = small.alias("x").join(small.alias("y"), F.expr("x.node = y.node and x.doc_id < y.doc_id") & _alike("x", "y", similarity))
+        met = met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), _distance("x", "y").alias("distance"))
+        found.append(write_table(met.distinct(), "met"))
+        rows = rows.join(large, "node")
+        led = rows.alias("x").join(write_table(_leaders(rows), "leaders"), "node").where(
+            F.expr("x.doc_id != leader.doc_id") & _alike("x", "leader", similarity))
+        led = led.select(F.least("x.doc_id", "leader.doc_id").alias("a"), F.greatest("x.doc_id", "leader.doc_id").alias("b"),
+                         _distance("x", "leader").alias("distance"))
+        found.append(write_table(led.distinct(), "met"))
     return write_table(reduce(DataFrame.union, found).distinct(), "pairs"), rows
 
 
@@ -182,7 +182,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -
                               "shingles": [s.tobytes() for s in shingle_sets(batch.column("text"))]}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text")).join(named, "doc_id", "left_semi")
-    own = write_table(map_batches(texts, sets, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "sets")
+    own = write_table(map_batches(texts, sets, "doc_id bigint, shingles binary"), "sets").dropDuplicates(["doc_id"])
 
     def compare():
         def compared(batch: pa.RecordBatch) -> dict:
@@ -211,12 +211,12 @@ def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
 def _unresolved(rows: DataFrame, components: DataFrame) -> DataFrame:
     """``doc_id``, ``component`` and ``main`` of the documents in large nodes that hold several
     components; ``main`` says that it is the largest one in every such node of the document."""
-    rows = rows.select("node", "doc_id", "sign_a", "sign_b").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+    rows = rows.select("node", "doc_id", "n_shingles", "sign_a", "sign_b").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     sizes = rows.groupBy("node", "component").count()
     largest = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
     mixed_nodes = rows.join(largest.where("parts > 1"), "node")
-    return write_table(mixed_nodes.groupBy("doc_id", "sign_a", "sign_b").agg(
+    return write_table(mixed_nodes.groupBy("doc_id", "n_shingles", "sign_a", "sign_b").agg(
         F.min("component").alias("component"), F.min(F.col("component") == F.col("most.component")).alias("main")), "unresolved")
 
 
@@ -246,28 +246,27 @@ def _rare_pairs(unresolved: DataFrame, docs: DataFrame, similarity: int) -> Data
         table = shared.value
 
         def choose(batch: pa.RecordBatch) -> dict:
-            shingles, of, sizes, places = [], [], [], []
+            shingles, of, places = [], [], []
             for i, own in enumerate(shingle_sets(batch.column("text"))):
                 order = np.lexsort((own, table[(own % np.uint64(RARITY)).astype(np.int64)]))
                 # A similar set shares at least this percentage of the shingles.
                 most = len(own) - -(-similarity * len(own) // 100) + 1
-                sizes.append(np.full(most, len(own)))
                 places.append(np.arange(most))
                 own = own[order[:most]]
                 shingles.append(own.view(np.int64))
                 of.append(np.full(len(own), i))
             of = np.concatenate(of)
             rows = batch.drop_columns(["text"]).take(pa.array(of))
-            return {"shingle": np.concatenate(shingles), "size": np.concatenate(sizes), "place": np.concatenate(places), **{n: rows.column(n) for n in rows.schema.names}}
+            return {"shingle": np.concatenate(shingles), "place": np.concatenate(places), **{n: rows.column(n) for n in rows.schema.names}}
 
         return choose
 
-    rows = write_table(map_batches(texts, rarest, "shingle bigint, size bigint, place bigint, doc_id bigint, "
+    rows = write_table(map_batches(texts, rarest, "shingle bigint, place bigint, doc_id bigint, n_shingles bigint, "
                                    "sign_a bigint, sign_b bigint, component bigint, main boolean"), "rarest")
     # Sets share nothing before their first common shingle, which leaves too little if it comes late.
-    enough = f"{100 + similarity} * least(x.size - x.place, y.size - y.place) >= {similarity} * (x.size + y.size)"
+    enough = f"{100 + similarity} * least(x.n_shingles - x.place, y.n_shingles - y.place) >= {similarity} * (x.n_shingles + y.n_shingles)"
     met = rows.where("not main").alias("x").join(rows.alias("y"), F.expr("x.shingle = y.shingle and x.component != y.component")
-                                           & F.expr(enough) & _alike("x", "y"))
+                                           & F.expr(enough) & _alike("x", "y", similarity))
     return met.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct()
 
 
@@ -283,7 +282,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     filled = sketch.where("n_shingles > 0")
     classes = write_table(filled.groupBy(*key).agg(F.min("doc_id").alias("first")), "classes")
     firsts = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs, large = candidate_pairs(firsts)
+    pairs, large = candidate_pairs(firsts, similarity)
     # Links to the closest partners connect most of what is connected at all.
     links = components = None
     for _ in range(CLOSEST_ROUNDS):
