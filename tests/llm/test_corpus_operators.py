@@ -1,11 +1,15 @@
 """The corpus operators against brute force and round trips, on small rows made up for the tests."""
 
+import base64
+import hashlib
 import io
+import math
 import os
 import random
 import re
 import zlib
 from array import array
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -234,3 +238,65 @@ def test_empty_tables_give_no_rows(spark, docs):
     assert line_dedup.remove_repeated_lines(none).isEmpty()
     assert language_model.score_documents(none).isEmpty()
     assert quality.accepted(none).isEmpty()
+
+
+def test_base_scores_and_known_tokens_match_plain_counts(spark, monkeypatch):
+    texts = [*TEXTS, *(made_up(50, i % 7) + f" only{i}" for i in range(60)), "Only3 ONE\tnever"]
+    monkeypatch.setattr(language_model, "READ_TOKENS", 500)
+    out = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(texts))}
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in texts]
+    counts = Counter(t for i, own in enumerate(tokens) if not out[i] for t in own)
+    total = sum(counts.values())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r for r in language_model.score_documents(docs).collect()}
+    for i, own in enumerate(tokens):
+        row = found[i]
+        assert (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) == (out[i], len(own), sum(counts[t] > 0 for t in own), total)
+        assert row["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own))
+        size = len((texts[i] or "").encode())
+        assert row["bits_per_byte"] == (pytest.approx(-row["score"] * math.log2(10) / size) if size else None)
+
+
+def test_archived_pages_match_their_contents(spark, tmp_path):
+    pages = [(1, "u", "same"), (5, "u", "same"), (2, None, None), (7, "v", ""), (3, "x", "é" * 3000), (9, "x", "é" * 3000), (4, "y", "only")]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    largest = {}
+    for page, _, html in pages:
+        largest[html or ""] = max(page, largest.get(html or "", 0))
+    wanted = set()
+    for page, _, html in pages:
+        payload, first = (html or "").encode(), largest[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        wanted.add((page, len(payload), digest, "response" if page == first else "revisit", None if page == first else first))
+    assert set(map(tuple, warc.archived_pages(spark, str(tmp_path)).collect())) == wanted
+
+
+def test_license_phrases_match_brute_force(spark, tmp_path):
+    rng = random.Random(8)
+    parts = ["the", "MIT License", "apache", "License", "cc", "by", "CC BY", "GNU General Public License", "general", "x9", "é"]
+    texts = [None, "", *(rng.choice([" ", "-", "\n"]).join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(60))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    for row in licenses.document_licenses(spark, str(tmp_path)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row["doc_id"]] or "").lower())
+        found = [(at, label) for phrase, label in phrases.items() for at in range(len(words)) if words[at:at + len(phrase.split())] == phrase.split()]
+        places = [at for at, _ in found]
+        assert (row["n_words"], row["n_base"]) == (len(words), len(found))
+        assert (row["first_word"], row["last_word"]) == ((min(places), max(places)) if places else (None, None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in found}))
+        assert {*row["base_labels"].split(",")} - {""} <= {*row["labels"].split(",")} and 0 <= row["score"] <= 1
+
+
+def test_more_empty_tables_give_no_rows(spark, docs, tmp_path):
+    none = docs.where(F.lit(False))
+    token_store.write_store(none, str(tmp_path / "s"), TOKENIZER, 1)
+    assert token_store.read_index(spark, str(tmp_path / "s")).isEmpty()
+    items = spark.createDataFrame([], "item_id bigint, text string")
+    assert decontamination.find_items(none, items).isEmpty()
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
+    assert nearest.nearest(vectors, vectors, 20).isEmpty()
+    none.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert licenses.document_licenses(spark, str(tmp_path)).isEmpty()
+    spark.createDataFrame([], "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert warc.archived_pages(spark, str(tmp_path)).isEmpty()
