@@ -95,9 +95,15 @@ def _segment(digit: F.Column) -> F.Column:
                     F.array_join(F.slice("children", digit + 2, F.lit(FAN_OUT)), "").alias("right"))
 
 
+def _stored(nodes: DataFrame) -> DataFrame:
+    """Nodes to look up by digest. They and the paths to them grow with the documents, and paths are
+    many times larger than Spark expects, so these joins sort and merge; none is sent to every task."""
+    return nodes.dropDuplicates(["digest"]).hint("merge")
+
+
 def _descend(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """Requests (tree, place, digest, path) one level further down, one row for each child."""
-    found = requests.join(nodes.dropDuplicates(["digest"]), "digest")
+    found = requests.join(_stored(nodes), "digest")
     chosen = found.select("tree", "place", "path", "children", F.posexplode("children").alias("digit", "digest"))
     return chosen.select("tree", (F.col("place") * FAN_OUT + F.col("digit")).alias("place"), "digest",
                          F.concat("path", F.array(_segment(F.col("digit")))).alias("path"))
@@ -122,7 +128,7 @@ def _requested_runs(spark, manifest: Manifest) -> DataFrame:
     requests = entering(len(manifest.nodes))
     for height in range(len(manifest.nodes) - 1, 0, -1):
         requests = _descend(requests, manifest.nodes[height]).union(entering(height))
-    runs = requests.join(manifest.nodes[0].dropDuplicates(["digest"]), "digest")
+    runs = requests.join(_stored(manifest.nodes[0]), "digest")
     return runs.select("tree", F.col("place").alias("run"), "children", "path").union(single)
 
 
@@ -138,12 +144,12 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
                                                      "folded_root string, verified boolean")
     now = _digests(docs, "now").select(*(F.col(c).alias(f"now_{c}") for c in ("source", "doc_id", "copy")), "now")
     same = reduce(F.Column.__and__, (F.col(c).eqNullSafe(F.col(f"now_{c}")) for c in ("source", "doc_id", "copy")))
-    leaves = manifest.leaves.join(now, same).withColumn("run", F.expr(f"place div {FAN_OUT}"))
+    leaves = manifest.leaves.join(now.hint("merge"), same).withColumn("run", F.expr(f"place div {FAN_OUT}"))
     own = F.array(_segment((F.col("place") % FAN_OUT).cast("int")))
     proof = F.concat(F.when(F.col("children").isNull(), F.slice("path", 1, 0)).otherwise(own), F.reverse("path"))
     digest = F.sha2(F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), ""), 256)
     folded = F.aggregate("proof", F.col("now"), lambda h, s: F.sha2(F.concat(s["left"], h, s["right"]), 256))
-    return (leaves.join(_requested_runs(docs.sparkSession, manifest), ["tree", "run"]).join(manifest.trees.select("tree", "subroot"), "tree")
+    return (leaves.join(_requested_runs(docs.sparkSession, manifest).hint("merge"), ["tree", "run"]).join(manifest.trees.select("tree", "subroot"), "tree")
             .select("doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), proof.alias("proof"), "now")
             .select("doc_id", "leaf", "subroot", "root", digest.alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -84,3 +84,12 @@ def test_proofs_match_a_plain_version(spark, name):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert verify_documents(build_manifest(empty), empty).count() == 0
+
+
+def test_stored_nodes_and_paths_are_not_sent_to_every_task(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'a' AS source", "'en' AS lang", "1 AS n_chars", "string(id) AS text")
+    checked = verify_documents(build_manifest(docs), docs)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [digest" not in plan
+    assert "SortMergeJoin [digest" in plan
+    assert checked.where("verified").count() == 300
