@@ -15,6 +15,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ def read_tokens(texts: list[bytes], numbers: dict[bytes, int]) -> Iterator[tuple
         tokens.append(END)
         lengths.append(len(own) + 1)
         if len(tokens) >= READ_TOKENS or i == len(texts) - 1:
-            yield first, tokens, np.fromiter((numbers.get(t, len(numbers)) for t in tokens), np.int64, len(tokens)), np.array(lengths)
+            yield first, tokens, np.fromiter(map(numbers.get, tokens, repeat(len(numbers))), np.int64, len(tokens)), np.array(lengths)
             tokens, lengths, first = [], [], i + 1
 
 
@@ -73,9 +74,9 @@ def places(lengths: np.ndarray) -> np.ndarray:
 
 def earlier(text: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """How often each token has stood in its text before."""
-    order = np.lexsort((tokens, text))
-    text, tokens = text[order], tokens[order]
-    begins = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (tokens[1:] != tokens[:-1])]))
+    pairs = text * (tokens.max(initial=0) + 1) + tokens
+    order = np.argsort(pairs, kind="stable")
+    begins = np.flatnonzero(np.diff(pairs[order], prepend=-1))
     times = np.empty(len(order), np.int64)
     times[order] = np.arange(len(order)) - np.repeat(begins, np.diff(begins, append=len(order)))
     return times
@@ -173,7 +174,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for _, _, own, lengths in read_tokens(batch.column("text").to_pylist(), numbers):
             mixer.learn_text(tree, own, places(lengths))
 
-    text_mixer = share(learned(texts.where("not held_out").select("text"), TextMixer, read))
+    text_reader = share(learned(texts.where("not held_out").select("text"), TextMixer, read).reader())
     spelling_mixer = share(learned(vocabulary.where("n > 0").select("token"), Mixer,
                                    lambda mixer, batch: mixer.learn(batch.column("token").to_pylist())))
 
@@ -201,29 +202,33 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for each rare token of a text, as soon as some are read."""
-        (numbers, tree, base), mixer = known.value, text_mixer.value
+        (numbers, tree, base), reader = known.value, text_reader.value
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
             for first, tokens, own, lengths in read_tokens(texts, numbers):
                 place, text = places(lengths), np.repeat(np.arange(len(lengths)), lengths)
-                weight = CORPUS_WEIGHT * mixer.probabilities(tree, own, place)
+                weight = CORPUS_WEIGHT * reader.probabilities(tree, own, place)
                 rare = own == len(numbers)
                 logs = np.where(rare, 0, np.log10(weight + earlier(text, own))) - np.log10(CORPUS_WEIGHT + place)
                 n_known = np.bincount(text, ~rare).astype(np.int64)
                 yield rows(doc_id=ids.slice(first, len(lengths)), times=n_known, known=n_known, base=np.bincount(text, base[own]),
                            model=np.bincount(text, logs), n_bytes=[len(t) for t in texts[first:first + len(lengths)]])
-                weights: dict[tuple[int, bytes], list[float]] = {}
-                at = np.flatnonzero(rare)
-                for i, k, w in zip(at.tolist(), text[at].tolist(), weight[at].tolist()):
-                    weights.setdefault((k, tokens[i]), []).append(w)
-                if weights:
-                    of, names = zip(*weights)
-                    yield rows(doc_id=ids.take(pa.array(first + np.array(of))), token=names, weights=list(weights.values()), times=[len(w) for w in weights.values()])
+                if rare.any():
+                    at = np.flatnonzero(rare)
+                    names = pa.array([tokens[i] for i in at.tolist()], pa.binary()).dictionary_encode()
+                    pairs = text[at] * len(names.dictionary) + names.indices.to_numpy()
+                    order = np.argsort(pairs, kind="stable")
+                    begins = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+                    of, name = np.divmod(pairs[order[begins]], len(names.dictionary))
+                    own_weights = pa.ListArray.from_arrays(np.append(begins, len(at)).astype(np.int32), weight[at[order]].astype(np.float32))
+                    yield rows(doc_id=ids.take(pa.array(first + of)), token=names.dictionary.take(pa.array(name)), weights=own_weights,
+                               times=np.diff(begins, append=len(at)))
 
     schema = "doc_id bigint, token binary, weights array<float>, times bigint, known bigint, base double, model double, n_bytes bigint"
     parts = write_table(texts.select("doc_id", "text").mapInArrow(add, schema), "document-tokens")
     # Each occurrence adds one to the weight of the next.
-    adapted = F.expr("aggregate(transform(weights, (w, k) -> log10(w * model + k)), 0D, (s, x) -> s + x)")
+    adapted = F.expr("if(times = 1, log10(weights[0] * model), "
+                     "aggregate(transform(weights, (w, k) -> log10(w * model + k)), 0D, (s, x) -> s + x))")
     rare = (parts.where("token is not null").select("doc_id", "token", "weights", "times").join(scored, "token")
             .select("doc_id", "times", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
                     (F.col("times") * F.col("base")).alias("base"), adapted.alias("model"), F.lit(0).cast("bigint").alias("n_bytes")))

@@ -28,6 +28,11 @@ def _scrambled(keys: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _inputs(zeros: np.ndarray, ones: np.ndarray, added: float) -> np.ndarray:
+    """What slots with these counts say of the next bit, in the logistic domain."""
+    return np.log((ones + np.float32(added)) / (zeros + np.float32(added)))
+
+
 #: The bits of every byte, and a hash of those before each.
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.int8)
 _NODES = (_scrambled((np.uint64(256) >> np.arange(8, 0, -1, dtype=np.uint64)) | (np.arange(256, dtype=np.uint64)[:, None]
@@ -39,7 +44,7 @@ class Mixer:
     """Counts by context slot, weights by gate, and counts of the adapting table."""
 
     def __init__(self):
-        self.seen = np.zeros((2, CONTEXTS << SLOTS_LOG2), np.float32)
+        self.seen = np.zeros((CONTEXTS << SLOTS_LOG2, 2), np.float32)
         self.weights = np.full((GATES, CONTEXTS), 0.3, np.float32)
         self.adapted = np.zeros((2, 8 * LEVELS), np.float32)
 
@@ -56,19 +61,20 @@ class Mixer:
             byte[back:] = data[:-back]
             past = past * np.uint64(257) + np.where(place >= back, byte + np.uint64(1), np.uint64(0))
             keys.append((past + np.uint64(back << 40)) * np.uint64(0x9E3779B97F4A7C15))
-        slots = np.empty((len(data), 8, CONTEXTS), np.int32)
+        slots = np.empty((CONTEXTS, len(data), 8), np.int32)
+        nodes = _NODES[data]
         for i, key in enumerate(keys):
             # The exclusive or of two hashes, of the context and of the byte's bits so far.
             own = (_scrambled(key) >> np.uint64(64 - SLOTS_LOG2)).astype(np.int32) | np.int32(i << SLOTS_LOG2)
-            slots[:, :, i] = own[:, None] ^ _NODES[data]
+            np.bitwise_xor(own[:, None], nodes, out=slots[i])
         bits = _BITS[data]
         gates = np.minimum(place, 7)[:, None] * 8 + np.arange(8)
-        return owner, bits.ravel(), slots.reshape(-1, CONTEXTS), gates.ravel()
+        return owner, bits.ravel(), slots.reshape(CONTEXTS, -1), gates.ravel()
 
     def _predict(self, slots: np.ndarray, gates: np.ndarray):
-        zeros, ones = self.seen[0].take(slots), self.seen[1].take(slots)
-        inputs = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)))
-        mixed = np.clip(np.einsum("ij,ij->i", inputs, self.weights.take(gates, axis=0)), -12, 12)
+        found = self.seen.view(np.complex64)[:, 0].take(slots)  # zeros and ones in one read
+        inputs = _inputs(found.real, found.imag, 0.05)
+        mixed = np.clip(sum(own * weights.take(gates) for own, weights in zip(inputs, self.weights.T)), -12, 12)
         p = 1 / (1 + np.exp(-mixed))
         level = (gates % 8) * LEVELS + np.rint((np.clip(mixed, -8, 8) + 8) * 2).astype(np.int64)
         zeros, ones = self.adapted[0][level], self.adapted[1][level]
@@ -81,10 +87,10 @@ class Mixer:
             inputs, p, level, _ = self._predict(slots, gates)
             error, n = bits - p, np.maximum(np.bincount(gates, minlength=GATES), 1)
             for i in range(CONTEXTS):
-                self.weights[:, i] += RATE * np.bincount(gates, error * inputs[:, i], GATES) / n
+                self.weights[:, i] += RATE * np.bincount(gates, error * inputs[i], GATES) / n
             for bit in (0, 1):
                 self.adapted[bit] += np.bincount(level[bits == bit], minlength=8 * LEVELS)
-            np.add.at(self.seen.reshape(-1), (slots + bits[:, None] * np.int32(self.seen.shape[1])).reshape(-1), np.float32(1))
+            np.add.at(self.seen.reshape(-1), (2 * slots + bits).reshape(-1), np.float32(1))
 
     def log10(self, tokens: list[bytes]) -> np.ndarray:
         """Each token's log10 probability of being spelled so."""
@@ -136,7 +142,7 @@ class TokenTree:
 
 
 class TextMixer(Mixer):
-    """Predicts each token of running text from up to three tokens before it.
+    """Learns to predict each token of running text from up to three tokens before it.
 
     A slot is found by the exclusive or of a hash of the tokens before and one of the tree's node,
     each of ``SLOTS_LOG2`` bits. What the mixed prediction lacks in places where it was wrong
@@ -152,10 +158,12 @@ class TextMixer(Mixer):
         self.weights = np.full((self.GATES, self.CONTEXTS), 0.3, np.float32)
         self.adapted = np.zeros((2, self.GATES * self.LEVELS), np.float32)
 
-    def _slot_bits(self, keys: np.ndarray) -> np.ndarray:
-        return (_scrambled(keys) >> np.uint64(64 - self.SLOTS_LOG2)).astype(np.int32)
+    @classmethod
+    def _slot_bits(cls, keys: np.ndarray) -> np.ndarray:
+        return (_scrambled(keys) >> np.uint64(64 - cls.SLOTS_LOG2)).astype(np.int32)
 
-    def _blocks(self, tree: TokenTree, tokens: np.ndarray, place: np.ndarray):
+    @classmethod
+    def blocks(cls, tree: TokenTree, tokens: np.ndarray, place: np.ndarray):
         """Blocks of tokens: first token, the number of bits of each, the bits, and their slots by
         context. ``place`` is each token's place in its text."""
         before = []
@@ -165,52 +173,76 @@ class TextMixer(Mixer):
             before.append(np.where(place >= back, other, np.uint64(0)) + np.uint64(1))
         one, two, three = before
         step = np.uint64(0x9E3779B97F4A7C15)
-        keys = np.stack([self._slot_bits(key) | np.int32(i << self.SLOTS_LOG2) for i, key in enumerate(
+        keys = np.stack([cls._slot_bits(key) | np.int32(i << cls.SLOTS_LOG2) for i, key in enumerate(
             [np.zeros(len(tokens), np.uint64), one * step, (one * step + two) * step, ((one * step + two) * step + three) * step,
              (two * step + np.uint64(7)) * step])])
-        nodes = self._slot_bits(tree.nodes + np.uint64(1))
+        nodes = cls._slot_bits(tree.nodes + np.uint64(1))
         lengths, starts = tree.lengths[tokens], tree.starts[tokens]
-        for at in range(0, len(tokens), self.BLOCK):
-            own = slice(at, at + self.BLOCK)
+        for at in range(0, len(tokens), cls.BLOCK):
+            own = slice(at, at + cls.BLOCK)
             n = lengths[own]
             ends = np.cumsum(n)
             path = np.arange(ends[-1]) + np.repeat(starts[own] - (ends - n), n)
             yield at, n, tree.bits[path], np.repeat(keys[:, own], n, axis=1) ^ nodes[path]
 
-    def _predict_bits(self, slots: np.ndarray):
-        """Inputs, gates, places in the last table, and probabilities of a one before and after it.
-        The gate tells how often the contexts of one, two and three tokens were seen."""
-        both = self.seen.view(np.complex64)[:, 0].take(slots)  # zeros and ones in one read
-        zeros, ones = both.real, both.imag
-        inputs = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
-        n = zeros[1:4] + ones[1:4]
-        level = (n > 0).view(np.int8) + (n > 3) + (n > 30)
-        gates = level[0] * np.int8(16) + level[1] * np.int8(4) + level[2]
-        mixed = np.einsum("ij,ji->j", inputs, self.weights.take(gates, axis=0)).clip(-12, 12)
-        p = 1 / (1 + np.exp(-mixed))
-        results = gates * np.int32(self.LEVELS) + np.rint(mixed + 12).astype(np.int32)
-        zeros, ones = self.adapted.take(results, axis=1)
-        return inputs, gates, results, p, (p + (ones + 30 * p) / (zeros + ones + 30)) / 2
+    @staticmethod
+    def familiar(n: np.ndarray) -> np.ndarray:
+        """Four levels of how often a slot was seen."""
+        return (n > 0).view(np.int8) + (n > 3) + (n > 30)
+
+    @classmethod
+    def mix(cls, inputs: np.ndarray, levels: np.ndarray, weights: np.ndarray):
+        """Gates, places in the last table, and probabilities of a one before it. The gate tells
+        how often the contexts of one, two and three tokens were seen."""
+        gates = (levels[0] * 16 + levels[1] * 4 + levels[2]).astype(np.int64)
+        mixed = inputs[0] * weights[:, 0].take(gates)
+        for i in range(1, cls.CONTEXTS):
+            mixed += inputs[i] * weights[:, i].take(gates)
+        mixed = mixed.clip(-12, 12)
+        return gates, gates * cls.LEVELS + np.rint(mixed + 12).astype(np.int64), 1 / (1 + np.exp(-mixed))
 
     def learn_text(self, tree: TokenTree, tokens: np.ndarray, place: np.ndarray) -> None:
         """Predict blocks of tokens and learn from each afterwards."""
-        for _, _, bits, slots in self._blocks(tree, tokens, place):
-            inputs, gates, results, p, _ = self._predict_bits(slots)
+        both, counts = self.seen.view(np.complex64)[:, 0], self.seen.reshape(-1)  # zeros and ones in one read
+        for _, _, bits, slots in self.blocks(tree, tokens, place):
+            found = both.take(slots)
+            inputs = _inputs(found.real, found.imag, 0.1)
+            gates, results, p = self.mix(inputs, self.familiar(found.real[1:4] + found.imag[1:4]), self.weights)
             error, n = bits - p, np.bincount(gates, minlength=self.GATES) + 20
             for i in range(self.CONTEXTS):
                 self.weights[:, i] += self.RATE * np.bincount(gates, error * inputs[i], self.GATES) / n
-            for bit in (0, 1):
-                self.adapted[bit] += np.bincount(results[bits == bit], minlength=self.GATES * self.LEVELS)
-            np.add.at(self.seen.reshape(-1), (2 * slots + bits).reshape(-1), np.float32(1))
-        often = np.flatnonzero(self.seen.reshape(-1) > self.MOST)
+            size = self.GATES * self.LEVELS
+            self.adapted += np.bincount(results + size * bits.astype(np.int64), minlength=2 * size).reshape(2, size)
+            np.add.at(counts, (2 * slots + bits).reshape(-1), np.float32(1))
+        often = np.flatnonzero(counts > self.MOST)
         self.seen[often // 2] /= 2
 
+    def reader(self) -> TextReader:
+        return TextReader(self)
+
+
+class TextReader:
+    """Predicts text by what a mixer has learned, without learning more.
+
+    Each slot's input is worked out once. Its last two bits, too small to matter, tell how
+    often the slot was seen, so one read gives both."""
+
+    def __init__(self, mixer: TextMixer):
+        zeros, ones = mixer.seen.T
+        self.slots = _inputs(zeros, ones, 0.1).view(np.int32) & np.int32(-4) | mixer.familiar(zeros + ones)
+        self.weights = mixer.weights
+        # The last table moves a probability p to p * scale + shift.
+        zeros, ones = mixer.adapted
+        self.scale, self.shift = 0.5 + 15 / (zeros + ones + 30), ones / (zeros + ones + 30) / 2
+
     def probabilities(self, tree: TokenTree, tokens: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Each token's probability after those before it."""
-        out = np.zeros(len(tokens))
-        for at, n, bits, slots in self._blocks(tree, tokens, place):
-            p = self._predict_bits(slots)[-1]
-            logs = np.log(np.where(bits == 1, p, 1 - p))
+        out = np.ones(len(tokens))
+        for at, n, bits, slots in TextMixer.blocks(tree, tokens, place):
+            found = self.slots.take(slots)
+            _, results, p = TextMixer.mix(found.view(np.float32), found[1:4] & 3, self.weights)
+            p = p * self.scale.take(results) + self.shift.take(results)
             some = np.flatnonzero(n)  # a tree of one token has no bits
-            out[at + some] = np.add.reduceat(logs, (np.cumsum(n) - n)[some]) if len(some) else 0
-        return np.exp(out)
+            if len(some):
+                out[at + some] = np.multiply.reduceat(np.where(bits == 1, p, 1 - p), (np.cumsum(n) - n)[some], dtype=np.float64)
+        return out
